@@ -36,20 +36,20 @@ def null_if_missing(c: Column | str) -> Column:
 def parse_date_text(c: Column | str) -> Column:
     """First of ``DATE_FORMATS`` that fits the whole text, else NULL."""
     c = col_(c)
-    return F.coalesce(*[F.try_to_date(c, F.lit(f)) for f in DATE_FORMATS])
+    return F.coalesce(*[F.try_to_date(c, f) for f in DATE_FORMATS])
 
 
 def strict_iso_date(c: Column | str) -> Column:
     """``yyyy-MM-dd`` text of a real date, else NULL."""
-    return F.try_to_date(col_(c), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(col_(c), "yyyy-MM-dd")
 
 
 def grid_date(c: Column | str) -> Column:
     """``yyyy-MM-dd`` optionally followed by ``T00:00:00``, else NULL."""
     c = col_(c)
     return F.coalesce(
-        F.try_to_date(c, F.lit("yyyy-MM-dd")),
-        F.when(c.endswith("T00:00:00"), F.try_to_date(F.substring_index(c, "T", 1), F.lit("yyyy-MM-dd"))),
+        F.try_to_date(c, "yyyy-MM-dd"),
+        F.when(c.endswith("T00:00:00"), F.try_to_date(F.substring_index(c, "T", 1), "yyyy-MM-dd")),
     )
 
 
