@@ -111,18 +111,23 @@ def score_value(field: str) -> Column:
     )
 
 
-def update_field_errors(spec: TableSpec, key_optional: bool = False) -> Column:
+def update_field_errors(spec: TableSpec, key_optional: bool = False, date_parser=None, nan_is_null: bool = False) -> Column:
     """The update-schema errors of a record, in table column order.
 
     Every field must be present and non-null; text takes a JSON string or
     number, a date ``yyyy-MM-dd`` text of a real date, a score a JSON number
     or plain decimal text. With ``key_optional`` an absent key is allowed.
+    ``date_parser`` replaces the strict date rule; with ``nan_is_null`` a
+    JSON NaN counts as null (as the grid editor shows it).
     """
     from rollbook.functions.values import strict_iso_date
 
+    strict_iso_date = date_parser or strict_iso_date
     errs = []
     for c, t in spec.columns:
         kind = field_kind(c)
+        if nan_is_null:
+            kind = F.when(is_nan_field(c), F.lit("null")).otherwise(kind)
         txt = field_text(c)
         if t == "string":
             ok_type = kind.isin("string", "number")
@@ -141,10 +146,22 @@ def update_field_errors(spec: TableSpec, key_optional: bool = False) -> Column:
     return F.array_compact(F.array(*errs))
 
 
-def update_values(spec: TableSpec) -> list[Column]:
+def is_nan_field(field: str) -> Column:
+    """True when the field holds a JSON NaN."""
+    return F.coalesce((field_type(field) == "DOUBLE") & F.isnan(field_double(field)), F.lit(False))
+
+
+def is_blank_field(field: str) -> Column:
+    """Absent, null, "" or NaN; ``0`` and ``" "`` are values."""
+    kind = field_kind(field)
+    return kind.isin("absent", "null") | ((kind == "string") & (field_text(field) == "")) | is_nan_field(field)
+
+
+def update_values(spec: TableSpec, date_parser=None) -> list[Column]:
     """Typed table values of a record that passed :func:`update_field_errors`."""
     from rollbook.functions.values import strict_iso_date
 
+    strict_iso_date = date_parser or strict_iso_date
     out = []
     for c, t in spec.columns:
         if t == "string":
