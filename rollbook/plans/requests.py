@@ -91,7 +91,7 @@ def validate_update_requests(requests: DataFrame) -> DataFrame:
     return good.unionByName(bad).withColumn("valid", F.size("errors") == 0)
 
 
-def _update_records(requests: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+def update_records_with_status(requests: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
     """(records with errors, per-request validity) of update requests for one table."""
     parsed = parse_request_bodies(_requests_for(requests, "update", spec))
     recs = explode_records(parsed, REQ_COLS).withColumn("errors", update_field_errors(spec))
@@ -117,7 +117,7 @@ def update_table(target: DataFrame, requests: DataFrame, spec: TableSpec, in_ord
     Applying N requests in order equals keeping, per key, the record with the
     greatest (request_id, item_no), which is one map-side aggregate.
     """
-    recs, per_req = _update_records(requests, spec)
+    recs, per_req = update_records_with_status(requests, spec)
     valid = recs.join(per_req.where("valid").select("request_id"), "request_id", "left_semi")
     keyed = valid.select("request_id", "item_no", *update_values(spec))
     status = per_req.select("request_id", F.when(F.col("valid"), F.lit("applied")).otherwise(F.lit("rejected")).alias("status"))
