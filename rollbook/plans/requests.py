@@ -150,7 +150,7 @@ def delete_requests(target: DataFrame, requests: DataFrame, spec: TableSpec) ->
     return ChangeResult(remaining, {"rows_removed": removed})
 
 
-def _add_records(requests: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+def add_request_records(requests: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
     """(accepted records with typed values, per-request status) of add requests."""
     parsed = parse_request_bodies(_requests_for(requests, "add", spec))
     recs = explode_records(parsed, REQ_COLS).withColumn("_score_ok", loose_score_ok(spec))
@@ -175,7 +175,7 @@ def add_records(target: DataFrame, requests: DataFrame, spec: TableSpec, start_a
     "", a missing score 0.0, dates follow the date rule. Only the new rows
     are returned; ``request_status`` reports skipped and rejected requests.
     """
-    accepted, status = _add_records(requests, spec)
+    accepted, status = add_request_records(requests, spec)
     base = top_key_number(target, spec) if start_after is None else start_after
     keyed = assign_new_keys(accepted.drop(spec.key), base, spec, ["request_id", "item_no"])
     return ChangeResult(keyed.select(*spec.names), {"request_status": status})
@@ -184,7 +184,7 @@ def add_records(target: DataFrame, requests: DataFrame, spec: TableSpec, start_a
 INSERT_FIELDS_SPEC = STUDENT
 
 
-def _insert_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+def insert_request_records(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed = parse_request_bodies(_requests_for(requests, "insert", STUDENT))
     recs = explode_records(parsed, REQ_COLS)
     checks = update_field_errors(STUDENT)
@@ -208,7 +208,7 @@ def insert_student_returning(target: DataFrame, requests: DataFrame, start_after
     Returns request_id, the new student_id and the stored values; the given
     key is ignored.
     """
-    valid, status = _insert_requests(requests)
+    valid, status = insert_request_records(requests)
     base = top_key_number(target, STUDENT) if start_after is None else start_after
     keyed = assign_new_keys(valid.drop(STUDENT.key), base, STUDENT, ["request_id"])
     return ChangeResult(keyed.select("request_id", *STUDENT.names), {"request_status": status})
