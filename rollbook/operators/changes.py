@@ -15,9 +15,10 @@ key (such as the re-issued hot assessment key) into several tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.joins import rows_for_keys, sized
 from rollbook.specs import TableSpec
 
 
@@ -43,8 +44,10 @@ def replace_values(target: DataFrame, updates: DataFrame, spec: TableSpec) -> Da
     too (a matched NULL replaces the stored value), which a ``coalesce``
     would lose.
     """
-    u = updates.select(
-        F.col(spec.key).alias("_k"), F.lit(True).alias("_hit"), *[F.col(c).alias(f"_u_{c}") for c in spec.value_names]
+    u = sized(
+        updates.select(
+            F.col(spec.key).alias("_k"), F.lit(True).alias("_hit"), *[F.col(c).alias(f"_u_{c}") for c in spec.value_names]
+        )
     )
     j = target.join(u, target[spec.key] == u["_k"], "left")
     cols = []
@@ -63,7 +66,7 @@ def delete_keys(target: DataFrame, keys: DataFrame, key: str, keys_col: str | No
     does not scale to a large key set.
     """
     kc = keys_col or key
-    k = keys.where(F.col(kc).isNotNull()).select(F.col(kc).alias("_dk")).distinct()
+    k = sized(keys.where(F.col(kc).isNotNull()).select(F.col(kc).alias("_dk")).distinct())
     return target.join(k, target[key] == k["_dk"], "left_anti")
 
 
@@ -72,11 +75,15 @@ def key_row_counts(target: DataFrame, key: str) -> DataFrame:
     return target.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
 
 
-def matched_rows(items: DataFrame, item_key: Column | str, target: DataFrame, key: str) -> DataFrame:
-    """``items`` with ``_rows``: the number of target rows whose key equals the item's key (0 if none)."""
-    counts = key_row_counts(target, key)
-    ik = F.col(item_key) if isinstance(item_key, str) else item_key
-    return items.join(counts, ik == counts["_key"], "left").drop("_key").fillna(0, subset=["_rows"])
+def matched_rows(items: DataFrame, item_key: str, target: DataFrame, key: str) -> DataFrame:
+    """``items`` with ``_rows``: the number of target rows whose key equals the item's key (0 if none).
+
+    Only target rows whose key some item names are counted, so the large
+    table is filtered by a broadcast of the item keys before any shuffle.
+    """
+    relevant = rows_for_keys(target.select(key), key, items, item_key)
+    counts = key_row_counts(relevant, key)
+    return items.join(counts, F.col(item_key) == counts["_key"], "left").drop("_key").fillna(0, subset=["_rows"])
 
 
 def append_rows(target: DataFrame, rows: DataFrame, spec: TableSpec) -> DataFrame:

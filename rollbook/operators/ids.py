@@ -8,15 +8,13 @@ all rows into one partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.values import format_key, key_number
+from rollbook.operators.scan import running
 from rollbook.specs import TableSpec
 
-# Partitions used to range-split rows before numbering them.
-SEQUENCE_PARTITIONS = 64
-
 
 def max_key_number(records: DataFrame, spec: TableSpec, key_col: str | None = None) -> DataFrame:
     """One row, column ``max_n``: the greatest key number, 0 when there is none."""
@@ -39,28 +37,18 @@ def string_top_key(records: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def sequence_numbers(df: DataFrame, order: list[Column | str], name: str = "seq", partitions: int = SEQUENCE_PARTITIONS) -> DataFrame:
+def sequence_numbers(df: DataFrame, order: list[Column | str], name: str = "seq", partitions: int | None = None) -> DataFrame:
     """Add ``name``: 1, 2, 3, ... following ``order``, which must be a total order.
 
-    Rows are range-partitioned on the order (Spark samples the bounds, so a
-    value range holding many rows is split across partitions), each partition
-    is counted, the running start of every partition comes from the small
-    table of counts, and rows are numbered inside their partition. No step
-    gathers all rows in one task; the only single-partition work is over the
-    table of partition counts.
+    A running count (:func:`rollbook.operators.scan.running`): rows are
+    range-partitioned on the order (Spark samples the bounds, so a value
+    range holding many rows is split across partitions), each partition is
+    counted, the start of every partition comes from the small table of
+    counts, and rows are numbered inside their partition. No step gathers all
+    rows in one task.
     """
-    cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = df.repartitionByRange(partitions, *cols).withColumn("_part", F.spark_partition_id())
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    starts = counts.select(
-        "_part", (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_start")
-    ).fillna(0, subset=["_start"])
-    local = F.row_number().over(Window.partitionBy("_part").orderBy(*cols))
-    return (
-        ranged.join(F.broadcast(starts), "_part")
-        .withColumn(name, (F.col("_start") + local).cast("bigint"))
-        .drop("_part", "_start")
-    )
+    counted = running(df.withColumn("_one", F.lit(1)), order, {name: ("sum", "_one", True)}, partitions)
+    return counted.withColumn(name, F.col(name).cast("bigint")).drop("_one")
 
 
 def top_key_number(base: DataFrame, spec: TableSpec, key_col: str | None = None) -> int:

@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 SCAN_PARTITIONS = 64
 
 
-def running(df: DataFrame, order: list[Column | str], aggs: dict[str, tuple[str, str, bool]], partitions: int = SCAN_PARTITIONS) -> DataFrame:
+def scan_partitions(df: DataFrame) -> int:
+    """Range partitions for a scan: the session's shuffle partitions, at least ``SCAN_PARTITIONS``."""
+    conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", None)
+    return max(SCAN_PARTITIONS, int(conf)) if conf and conf.isdigit() else SCAN_PARTITIONS
+
+
+def running(df: DataFrame, order: list[Column | str], aggs: dict[str, tuple[str, str, bool]], partitions: int | None = None) -> DataFrame:
     """Add running aggregates: ``{name: (fn, column, inclusive)}`` with fn ``sum`` or ``max``.
 
     ``inclusive`` counts the current row; otherwise only rows before it. A
@@ -23,8 +29,8 @@ def running(df: DataFrame, order: list[Column | str], aggs: dict[str, tuple[str,
     must be a total order.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = df.repartitionByRange(partitions, *cols).withColumn("_part", F.spark_partition_id())
-    fns = {"sum": F.sum, "max": F.max}
+    ranged = df.repartitionByRange(partitions or scan_partitions(df), *cols).withColumn("_part", F.spark_partition_id())
+    fns ={"sum": F.sum, "max": F.max}
     per_part = ranged.groupBy("_part").agg(*[fns[fn](c).alias(f"_p_{n}") for n, (fn, c, _) in aggs.items()])
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_part.select("_part", *[fns[fn](f"_p_{n}").over(before).alias(f"_b_{n}") for n, (fn, _, _) in aggs.items()])

@@ -10,7 +10,12 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 def spark():
     from rollbook.session import build_session
 
-    s = build_session("rollbook-tests", "local[4]", {"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "8"})
+    s = build_session(
+        "rollbook-tests",
+        "local[4]",
+        {"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "8", "spark.driver.memory": "6g",
+         "spark.ui.showConsoleProgress": "false"},
+    )
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
