@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import rows_for_keys, sized
+from rollbook.operators.joins import keys_present, rows_for_keys, sized
 from rollbook.specs import TableSpec
 
 
@@ -86,6 +86,32 @@ def matched_rows(items: DataFrame, item_key: str, target: DataFrame, key: str) -
     return items.join(counts, F.col(item_key) == counts["_key"], "left").drop("_key").fillna(0, subset=["_rows"])
 
 
+class AmbiguousMergeError(ValueError):
+    """Two source rows name one stored key, so a keyed merge cannot decide."""
+
+
+def upsert(target: DataFrame, source: DataFrame, spec: TableSpec) -> DataFrame:
+    """A keyed merge: matched rows take every source value (NULLs too), unmatched source rows are appended.
+
+    Follows SQL ``MERGE`` rules: every target row sharing a matched key is
+    updated, unmatched source rows are all inserted (repeats and NULL keys
+    included), and two source rows for one stored key are an error, raised
+    before anything is computed further.
+    """
+    src = source.select(*spec.names)
+    present = keys_present(target, spec.key, src, spec.key, spec.key)
+    twice = (
+        src.where(F.col(spec.key).isNotNull()).groupBy(spec.key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+        .join(present, spec.key, "left_semi")
+    )
+    clash = twice.limit(5).collect()
+    if clash:
+        raise AmbiguousMergeError(f"source rows repeat stored keys: {[r[spec.key] for r in clash]}")
+    updated = replace_values(target, src.join(present, spec.key, "left_semi"), spec)
+    inserted = src.join(present, src[spec.key] == present[spec.key], "left_anti")
+    return updated.unionByName(inserted)
+
+
 def append_rows(target: DataFrame, rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The table with ``rows`` appended (a bag union, no key check)."""
     return target.unionByName(rows.select(*spec.names))

@@ -55,6 +55,45 @@ def search_literal(df: DataFrame, q: str | None) -> DataFrame:
     return df.where(_any_cell(df, lambda c: c.rlike(pattern)))
 
 
+def column_test(df: DataFrame, column: str, op: str, value=None) -> Column:
+    """One grid column filter: ``equals``, ``contains``, ``prefix``, ``suffix``, ``between``
+    (value is a (low, high) pair, both inclusive), ``at_least``, ``at_most`` or ``blank``
+    (NULL or ""). NULL and NaN fail every test but ``blank``.
+    """
+    c = F.col(column)
+    numeric = isinstance(df.schema[column].dataType, (T.DoubleType, T.FloatType))
+    ok = ~F.isnan(c) if numeric else F.lit(True)
+    if op == "blank":
+        return c.isNull() | (c.cast("string") == "") | (F.isnan(c) if numeric else F.lit(False))
+    tests = {
+        "equals": lambda: c == F.lit(value),
+        "contains": lambda: c.contains(value),
+        "prefix": lambda: c.startswith(value),
+        "suffix": lambda: c.endswith(value),
+        "between": lambda: c.between(F.lit(value[0]), F.lit(value[1])),
+        "at_least": lambda: c >= F.lit(value),
+        "at_most": lambda: c <= F.lit(value),
+    }
+    return F.coalesce(ok & tests[op](), F.lit(False))
+
+
+def filter_columns(df: DataFrame, filters: list[tuple]) -> DataFrame:
+    """Rows passing every ``(column, op, value)`` filter; see :func:`column_test`.
+
+    The conjunction is a plain predicate, so comparisons on stored columns
+    reach the Parquet scan as pushed filters.
+    """
+    cond = F.lit(True)
+    for f in filters:
+        cond = cond & column_test(df, *f)
+    return df.where(cond)
+
+
+def keys_with_prefix(df: DataFrame, key: str, prefix: str) -> DataFrame:
+    """The keys that start with ``prefix`` (case counts); the test reaches the scan as a pushed filter."""
+    return df.where(F.col(key).startswith(prefix)).select(key)
+
+
 def sort_rows(df: DataFrame, keys: list[tuple[str, bool]]) -> DataFrame:
     """Sort by ``(column, ascending)`` pairs, NULLs last in every column."""
     return df.orderBy(*[F.asc_nulls_last(c) if asc else F.desc_nulls_last(c) for c, asc in keys])
