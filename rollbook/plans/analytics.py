@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -309,17 +310,53 @@ WHERE s.student_id IS NOT NULL
 QUANTILE_ACCURACY = 2000
 
 
-def approx_score_quantiles(assessments: DataFrame) -> DataFrame:
-    """Approximate quartiles of usable scores per assessment name, in one pass."""
+# Distinct (name, score) pairs up to which quartiles are computed exactly.
+EXACT_QUANTILE_PAIRS = 5_000_000
+
+
+def approx_score_quantiles(assessments: DataFrame, exact_pairs: int = EXACT_QUANTILE_PAIRS) -> DataFrame:
+    """Quartiles of usable scores per assessment name: the smallest score with at least q*n scores at or below it.
+
+    Scores take few distinct values, so the job first counts rows per (name,
+    score), combined map-side, and, when that histogram has at most
+    ``exact_pairs`` rows, reads exact quartiles off running counts per name.
+    A larger histogram falls back to one pass of ``percentile_approx``.
+    """
+    usable = assessments.where(F.col("assessment_score").isNotNull() & ~F.isnan("assessment_score"))
+    hist = usable.groupBy("assessment_name", "assessment_score").agg(F.count(F.lit(1)).alias("_c")).persist(StorageLevel.DISK_ONLY)
+    if hist.limit(exact_pairs + 1).count() <= exact_pairs:
+        by_name = Window.partitionBy("assessment_name")
+        upto = by_name.orderBy("assessment_score").rowsBetween(Window.unboundedPreceding, 0)
+        cum = hist.select(
+            "assessment_name", "assessment_score", F.sum("_c").over(upto).alias("_cum"), F.sum("_c").over(by_name).alias("_n")
+        )
+        picks = [
+            F.min(F.when(F.col("_cum") >= F.col("_n") * q, F.col("assessment_score"))).alias(name)
+            for q, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))
+        ]
+        return cum.groupBy("assessment_name").agg(F.max("_n").alias("scored"), *picks)
     q = F.percentile_approx("assessment_score", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
     return (
-        assessments.where(F.col("assessment_score").isNotNull() & ~F.isnan("assessment_score"))
-        .groupBy("assessment_name")
+        usable.groupBy("assessment_name")
         .agg(F.count(F.lit(1)).alias("scored"), q.alias("q"))
         .select("assessment_name", "scored", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"))
     )
 
 
+SCORE_QUARTILES_SQL = """
+WITH h AS (SELECT assessment_name, assessment_score AS s, count(*) AS c FROM assessments
+           WHERE assessment_score IS NOT NULL AND NOT isnan(assessment_score) GROUP BY ALL),
+r AS (SELECT assessment_name, s,
+             sum(c) OVER (PARTITION BY assessment_name ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+             sum(c) OVER (PARTITION BY assessment_name) AS n
+      FROM h)
+SELECT assessment_name, CAST(max(n) AS BIGINT) AS scored,
+       min(s) FILTER (WHERE cum >= n * 0.25) AS p25,
+       min(s) FILTER (WHERE cum >= n * 0.5) AS p50,
+       min(s) FILTER (WHERE cum >= n * 0.75) AS p75
+FROM r GROUP BY assessment_name
+"""
+
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
 
