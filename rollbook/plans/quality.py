@@ -291,8 +291,74 @@ STRING_TOP_KEYS_SQL = _per_table_sql(
 )
 
 
+def duplicate_uploads(uploads: DataFrame) -> DataFrame:
+    """Upload files whose bytes equal an earlier file's for the same table.
+
+    One row per repeated file with the first file holding the same content
+    and the content's MD5. The first file per content is found by a
+    map-side combinable ``min``, so a file uploaded many times never gathers
+    its copies in one task.
+    """
+    hashed = uploads.select("file_id", "file_name", "target_table", F.md5("content").alias("content_md5"))
+    first = hashed.groupBy("target_table", "content_md5").agg(F.min("file_id").alias("first_file_id"))
+    return hashed.join(first, ["target_table", "content_md5"]).where(F.col("file_id") > F.col("first_file_id")).select(
+        "file_id", "file_name", "target_table", "first_file_id", "content_md5"
+    )
+
+
+DUPLICATE_UPLOADS_SQL = """
+WITH h AS (SELECT file_id, file_name, target_table, md5(content) AS content_md5 FROM upload_files),
+f AS (SELECT target_table, content_md5, min(file_id) AS first_file_id FROM h GROUP BY ALL)
+SELECT h.file_id, h.file_name, h.target_table, f.first_file_id, h.content_md5
+FROM h JOIN f USING (target_table, content_md5)
+WHERE h.file_id > f.first_file_id
+"""
+
+
+def assessment_name_variants(assessments: DataFrame) -> DataFrame:
+    """Assessment names grouped after trimming and lower-casing, with their stored spellings.
+
+    ``variants`` lists the distinct stored spellings (code-point order), so
+    "Quiz", "quiz" and "Quiz " show up as one name to clean.
+    """
+    norm = F.lower(F.trim(F.col("assessment_name")))
+    s = F.col("assessment_score")
+    spellings = assessments.where(F.col("assessment_name").isNotNull()).groupBy(
+        norm.alias("name_norm"), F.col("assessment_name")
+    ).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count(F.when(~F.isnan(s), s)).alias("_scored"),
+        F.sum(F.when(~F.isnan(s), s)).alias("_sum"),
+    )
+    return spellings.groupBy("name_norm").agg(
+        F.array_sort(F.collect_list("assessment_name")).alias("variants"),
+        F.sum("_rows").cast("bigint").alias("rows"),
+        F.try_divide(F.sum("_sum"), F.sum("_scored")).alias("score_avg"),
+    )
+
+
+ASSESSMENT_NAME_VARIANTS_SQL = """
+SELECT lower(trim(assessment_name, ' ')) AS name_norm,
+       list_sort(list(DISTINCT assessment_name)) AS variants,
+       count(*) AS rows,
+       avg(CASE WHEN isnan(assessment_score) THEN NULL ELSE assessment_score END) AS score_avg
+FROM assessments WHERE assessment_name IS NOT NULL
+GROUP BY 1
+"""
+
+
 # Jobs over a folder of tables.
 
+def duplicate_uploads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from rollbook.sources.tables import read_input
+
+    return duplicate_uploads(read_input(spark, tables_dir, "upload_files"))
+
+
+def assessment_name_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return assessment_name_variants(read_records(spark, tables_dir, ASSESSMENT))
+
+
 def _all_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {s.name: read_records(spark, tables_dir, s) for s in ALL_SPECS}
 
