@@ -110,7 +110,7 @@ def repaired_phone(c: Column | str) -> Column:
     c = col_(c)
     return (
         F.when(c.isNull(), None)
-        .when(c.isin("nan", "NaN", "None") | (F.trim(c) == ""), F.lit(None).cast("string"))
+        .when(c.isin("nan", "NaN", "None") | c.rlike(r"^\s*$"), F.lit(None).cast("string"))
         .when(c.rlike(r"^[0-9]+\.0$"), F.regexp_replace(c, r"\.0$", ""))
         .otherwise(c)
     )

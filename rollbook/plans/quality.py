@@ -225,7 +225,7 @@ WITH p AS (SELECT 'parents' AS table_name, parent_id AS key_value, phone_number
            UNION ALL SELECT 'teachers', teacher_id, phone_number FROM teachers),
 r AS (SELECT table_name, key_value, phone_number AS phone_before,
              CASE WHEN phone_number IS NULL THEN NULL
-                  WHEN phone_number IN ('nan', 'NaN', 'None') OR trim(phone_number) = '' THEN NULL
+                  WHEN phone_number IN ('nan', 'NaN', 'None') OR regexp_full_match(phone_number, '\\s*') THEN NULL
                   WHEN regexp_full_match(phone_number, '[0-9]+\\.0') THEN left(phone_number, length(phone_number) - 2)
                   ELSE phone_number END AS phone_after
       FROM p)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.changes import delete_keys, last_per_key, matched_rows, replace_values
 from rollbook.operators.ids import assign_new_keys, top_key_number
+from rollbook.operators.joins import keys_present
 from rollbook.plans.results import ChangeResult
 from rollbook.sources.requests import (
     explode_records,
@@ -42,6 +43,16 @@ def _requests_for(requests: DataFrame, route: str | tuple[str, ...], spec: Table
     return r
 
 
+def _parsed_for(requests: DataFrame, route: str | tuple[str, ...], spec: TableSpec | None) -> DataFrame:
+    """Requests of the given route(s) and table with parsed bodies; already parsed input is only filtered.
+
+    Callers that run several request jobs over one log parse it once with
+    :func:`rollbook.sources.requests.parse_request_bodies` and pass that in.
+    """
+    r = _requests_for(requests, route, spec)
+    return r if "body_ok" in r.columns else parse_request_bodies(r)
+
+
 def parse_request_records(requests: DataFrame) -> ChangeResult:
     """One row per record and present field of add, update, create and insert bodies.
 
@@ -49,7 +60,7 @@ def parse_request_records(requests: DataFrame) -> ChangeResult:
     for null. Bodies that do not parse to the expected shape give no rows and
     are listed in the ``unparseable`` report.
     """
-    parsed = parse_request_bodies(_requests_for(requests, ("add", "update", "create", "insert"), None))
+    parsed = _parsed_for(requests, ("add", "update", "create", "insert"), None)
     recs = explode_records(parsed, REQ_COLS)
     fields = recs.select(*REQ_COLS, "item_no", "text", "vals", "types", F.explode(F.map_keys("types")).alias("field"))
     out = fields.select(
@@ -75,7 +86,7 @@ def validate_update_requests(requests: DataFrame) -> DataFrame:
     For ``insert`` the key may be absent. A body that does not parse gives one
     row with item_no 0 and the error ``body: invalid json``.
     """
-    parsed = parse_request_bodies(_requests_for(requests, ("update", "create", "insert"), None))
+    parsed = _parsed_for(requests, ("update", "create", "insert"), None)
     recs = explode_records(parsed, REQ_COLS)
     parts = []
     for spec in ALL_SPECS:
@@ -93,7 +104,7 @@ def validate_update_requests(requests: DataFrame) -> DataFrame:
 
 def update_records_with_status(requests: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
     """(records with errors, per-request validity) of update requests for one table."""
-    parsed = parse_request_bodies(_requests_for(requests, "update", spec))
+    parsed = _parsed_for(requests, "update", spec)
     recs = explode_records(parsed, REQ_COLS).withColumn("errors", update_field_errors(spec))
     per_req = (
         parsed.select("request_id", "body_ok")
@@ -122,13 +133,13 @@ def update_table(target: DataFrame, requests: DataFrame, spec: TableSpec, in_ord
     keyed = valid.select("request_id", "item_no", *update_values(spec))
     status = per_req.select("request_id", F.when(F.col("valid"), F.lit("applied")).otherwise(F.lit("rejected")).alias("status"))
     if not in_order:
-        existing = target.where(F.col(spec.key).isNotNull()).select(F.col(spec.key).alias("_ek")).distinct()
         repeated = (
             keyed.where(F.col(spec.key).isNotNull())
             .groupBy("request_id", spec.key)
             .agg(F.count(F.lit(1)).alias("_n"))
             .where(F.col("_n") >= 2)
         )
+        existing = keys_present(target, spec.key, repeated, spec.key, "_ek")
         failed = repeated.join(existing, repeated[spec.key] == existing["_ek"], "left_semi").select("request_id").distinct()
         keyed = keyed.join(failed, "request_id", "left_anti")
         status = status.join(failed.withColumn("_failed", F.lit(True)), "request_id", "left").select(
@@ -152,7 +163,7 @@ def delete_requests(target: DataFrame, requests: DataFrame, spec: TableSpec) ->
 
 def add_request_records(requests: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
     """(accepted records with typed values, per-request status) of add requests."""
-    parsed = parse_request_bodies(_requests_for(requests, "add", spec))
+    parsed = _parsed_for(requests, "add", spec)
     recs = explode_records(parsed, REQ_COLS).withColumn("_score_ok", loose_score_ok(spec))
     bad_score = recs.where(~F.col("_score_ok")).select("request_id").distinct().withColumn("_bad", F.lit(True))
     status = parsed.select("request_id", "body_ok").join(bad_score, "request_id", "left").select(
@@ -185,7 +196,7 @@ INSERT_FIELDS_SPEC = STUDENT
 
 
 def insert_request_records(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    parsed = parse_request_bodies(_requests_for(requests, "insert", STUDENT))
+    parsed = _parsed_for(requests, "insert", STUDENT)
     recs = explode_records(parsed, REQ_COLS)
     checks = update_field_errors(STUDENT)
     errs = F.filter(checks, lambda e: ~e.startswith(f"{STUDENT.key}:"))
@@ -219,7 +230,7 @@ def create_classes(requests: DataFrame) -> ChangeResult:
 
     One invalid record, or a body that is not an array, rejects the request.
     """
-    parsed = parse_request_bodies(_requests_for(requests, "create", None))
+    parsed = _parsed_for(requests, "create", None)
     recs = explode_records(parsed, REQ_COLS).withColumn("errors", update_field_errors(CLASS))
     bad = recs.where(F.size("errors") > 0).select("request_id").distinct()
     ok_reqs = parsed.where("body_ok").select("request_id").join(bad, "request_id", "left_anti")

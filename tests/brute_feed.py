@@ -24,7 +24,7 @@ def parse(record):
     return o if isinstance(o, dict) else None
 
 
-def judge(t, record):
+def classify_line(t, record):
     """(reason, typed row) of one feed line."""
     rec = parse(record)
     if rec is None:
@@ -56,7 +56,7 @@ def accepted(tables_dir, t):
     for r in lines(tables_dir):
         if r["target_table"] != t:
             continue
-        reason, row = judge(t, r["record"])
+        reason, row = classify_line(t, r["record"])
         if reason is None:
             out.append((r["file_name"], r["line_no"]) + row)
     return out
@@ -65,7 +65,7 @@ def accepted(tables_dir, t):
 def rejects(tables_dir):
     out = []
     for r in lines(tables_dir):
-        reason, _ = judge(r["target_table"], r["record"])
+        reason, _ = classify_line(r["target_table"], r["record"])
         if reason is not None:
             out.append((r["file_name"], r["line_no"], r["target_table"], reason, r["record"]))
     return out
@@ -77,7 +77,7 @@ def merge(tables_dir, t):
     for r in lines(tables_dir):
         if r["target_table"] != t:
             continue
-        reason, row = judge(t, r["record"])
+        reason, row = classify_line(t, r["record"])
         if reason is not None:
             continue
         order = (r["arrived_at"], r["file_name"], r["line_no"])
