@@ -21,7 +21,6 @@ from rollbook.operators.joins import keys_present
 from rollbook.plans.results import ChangeResult
 from rollbook.sources.requests import (
     explode_records,
-    field_kind,
     field_text,
     loose_score_ok,
     loose_values,
@@ -30,7 +29,7 @@ from rollbook.sources.requests import (
     update_values,
 )
 from rollbook.sources.tables import read_input, read_records
-from rollbook.specs import ALL_SPECS, ASSESSMENT, CLASS, PARENT, SPECS, STUDENT, TEACHER, TableSpec
+from rollbook.specs import ALL_SPECS, ASSESSMENT, CLASS, PARENT, STUDENT, TEACHER, TableSpec
 
 REQ_COLS = ["request_id", "route", "target_table"]
 
@@ -174,7 +173,7 @@ def add_request_records(requests: DataFrame, spec: TableSpec) -> tuple[DataFrame
         .alias("status"),
     )
     accepted = recs.join(bad_score, "request_id", "left_anti").select(
-        "request_id", "item_no", *[c for c in loose_values(spec) if True]
+        "request_id", "item_no", *loose_values(spec)
     )
     return accepted, status
 
@@ -192,9 +191,6 @@ def add_records(target: DataFrame, requests: DataFrame, spec: TableSpec, start_a
     return ChangeResult(keyed.select(*spec.names), {"request_status": status})
 
 
-INSERT_FIELDS_SPEC = STUDENT
-
-
 def insert_request_records(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed = _parsed_for(requests, "insert", STUDENT)
     recs = explode_records(parsed, REQ_COLS)
@@ -209,7 +205,7 @@ def insert_request_records(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
         .alias("status"),
         "errors",
     )
-    valid = recs.where(F.size("errors") == 0).select("request_id", *[c for c in update_values(STUDENT)])
+    valid = recs.where(F.size("errors") == 0).select("request_id", *update_values(STUDENT))
     return valid, status
 
 
