@@ -1,11 +1,14 @@
 """Streaming versions of the ordered change jobs: assessment update requests
 and upload files applied as they arrive.
 
-Each micro-batch reads the state the previous batch wrote (a written table
-in the shared folder, which also cuts the lineage), applies its own rows and
-writes the new state under its batch id. A batch replayed after a stop
-overwrites its own output, so a restart from the checkpoint applies nothing
-twice, whatever the batch sizes.
+A micro-batch never rewrites the whole table. Each batch writes only what it
+changes, under its batch id: the winning update per key (with the order that
+decides between batches), the rows it appends, and its outcome reports. The
+current table is the stored base with every batch's changes folded in, which
+:func:`final_table` and :func:`final_upload_table` compute with one
+aggregate and one join. A batch replayed after a stop overwrites its own
+folders, so a restart from the checkpoint applies nothing twice, whatever the
+batch sizes.
 """
 
 from __future__ import annotations
@@ -15,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.operators.changes import last_per_key, replace_values
+from rollbook.operators.joins import rows_for_keys
 from rollbook.plans.requests import update_records_with_status
-from rollbook.plans.uploads import ingest_uploads
+from rollbook.plans.uploads import upload_changes
 from rollbook.session import checkpoint_dir, scratch_path
 from rollbook.sources.requests import update_values
 from rollbook.sources.tables import INPUT_COLUMNS, read_records, table_path
@@ -28,79 +32,99 @@ def _glob(tables_dir: str, name: str) -> str:
     return p[:-1] + "[" + p[-1] + "]"
 
 
-def _latest_before(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame | None:
-    """The state written by the greatest batch id below ``batch_id``, or None."""
+def read_batches(spark: SparkSession, folder: str, schema: str, below: int | None = None) -> DataFrame | None:
+    """Everything written under ``folder/batch_id=<n>`` (for n below ``below``), or None."""
     try:
-        all_batches = spark.read.schema(schema + ", batch_id bigint").parquet(folder)
+        df = spark.read.schema(schema + ", batch_id bigint").parquet(folder)
+        df.limit(1).count()
     except Exception:
         return None
-    prev = all_batches.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-    if prev is None:
-        return None
-    return spark.read.schema(schema).parquet(f"{folder}/batch_id={prev}")
+    if below is not None:
+        df = df.where(F.col("batch_id") < below)
+    return df.drop("batch_id")
 
 
-def latest_state(spark: SparkSession, folder: str, schema: str) -> DataFrame | None:
-    return _latest_before(spark, folder, 1 << 62, schema)
+def _order_schema(spec: TableSpec, order: str) -> str:
+    return spec.ddl + ", " + order
 
 
-UPDATE_STATE = "request_id bigint, item_no int, " + ASSESSMENT.ddl
+UPDATE_ORDER = "request_id bigint, item_no int"
+UPLOAD_ORDER = "file_id bigint, row_no int"
 
 
 def start_update_stream(requests: DataFrame, base: DataFrame, out_dir: str, checkpoint: str, spec: TableSpec = ASSESSMENT) -> StreamingQuery:
     """Apply update requests for ``spec`` as they arrive, the last record per key winning.
 
-    The state is the winning record per key with its (request_id, item_no);
-    combining it with a batch keeps the greater order, so the result does not
-    depend on how requests are split into batches.
+    Per batch: ``updates/`` holds the batch's winning record per key with its
+    (request_id, item_no); ``changed/`` the stored rows those keys touch, with
+    the latest values over all batches so far; ``rejected/`` the rejected
+    requests. Keeping the greater order across batches makes the result
+    independent of how requests are split into batches.
     """
     spark = base.sparkSession
-    state_schema = "request_id bigint, item_no int, " + spec.ddl
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         recs, per_req = update_records_with_status(batch, spec)
         valid = recs.join(per_req.where("valid").select("request_id"), "request_id", "left_semi")
-        fresh = valid.select("request_id", "item_no", *update_values(spec))
-        prev = _latest_before(spark, f"{out_dir}/state", batch_id, state_schema)
-        merged = fresh if prev is None else prev.unionByName(fresh)
-        order = F.struct("request_id", "item_no")
-        state = (
-            merged.where(F.col(spec.key).isNotNull())
-            .groupBy(spec.key)
-            .agg(F.max_by(F.struct(*merged.columns), order).alias("_s"))
-            .select(*[F.col(f"_s.{c}").alias(c) for c in merged.columns])
-        )
-        state.write.mode("overwrite").parquet(f"{out_dir}/state/batch_id={batch_id}")
-        written = spark.read.schema(state_schema).parquet(f"{out_dir}/state/batch_id={batch_id}")
-        table = replace_values(base, last_per_key(written, spec, ["request_id", "item_no"]), spec)
-        table.write.mode("overwrite").parquet(f"{out_dir}/table/batch_id={batch_id}")
-        per_req.where(~F.col("valid")).select("request_id").write.mode("overwrite").parquet(
-            f"{out_dir}/rejected/batch_id={batch_id}"
+        fresh = valid.select(*update_values(spec), "request_id", "item_no")
+        batch_updates = (
+            fresh.where(F.col(spec.key).isNotNull())
+            .groupBy(F.col(spec.key).alias("_k"))
+            .agg(F.max_by(F.struct(*fresh.columns), F.struct("request_id", "item_no")).alias("_s"))
+            .select(*[F.col(f"_s.{c}").alias(c) for c in fresh.columns])
         )
+        batch_updates.write.mode("overwrite").parquet(f"{out_dir}/updates/batch_id={batch_id}")
+        written = spark.read.schema(_order_schema(spec, UPDATE_ORDER)).parquet(f"{out_dir}/updates/batch_id={batch_id}")
+        history = read_batches(spark, f"{out_dir}/updates", _order_schema(spec, UPDATE_ORDER))
+        touched = rows_for_keys(history, spec.key, written, spec.key)
+        latest = last_per_key(touched, spec, ["request_id", "item_no"])
+        changed = replace_values(rows_for_keys(base, spec.key, written, spec.key), latest, spec)
+        changed.write.mode("overwrite").parquet(f"{out_dir}/changed/batch_id={batch_id}")
+        per_req.where(~F.col("valid")).select("request_id").write.mode("overwrite").parquet(f"{out_dir}/rejected/batch_id={batch_id}")
 
     src = requests.where((F.col("route") == "update") & (F.col("target_table") == spec.name))
     return src.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
+def final_table(spark: SparkSession, out_dir: str, spec: TableSpec, base: DataFrame) -> DataFrame:
+    """The stored base with every batch's updates folded in (last record per key wins)."""
+    history = read_batches(spark, f"{out_dir}/updates", _order_schema(spec, UPDATE_ORDER))
+    if history is None:
+        return base
+    return replace_values(base, last_per_key(history, spec, ["request_id", "item_no"]), spec)
+
+
 def start_upload_stream(uploads: DataFrame, base: DataFrame, out_dir: str, checkpoint: str, spec: TableSpec = ASSESSMENT) -> StreamingQuery:
-    """Merge upload files for ``spec`` as they land, in file_id order, into the table left by earlier batches."""
+    """Merge upload files for ``spec`` as they land, in file_id order.
+
+    Per batch, presence of a key is checked against the base and the rows
+    earlier batches appended; the batch writes its per-key updates
+    (``updates/``), appended rows (``inserted/``) and per-file outcomes
+    (``outcomes/``).
+    """
     spark = base.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         checkpoint_dir(spark)
-        prev = _latest_before(spark, f"{out_dir}/table", batch_id, spec.ddl)
-        current = base if prev is None else prev
-        res = ingest_uploads(current, batch, spec)
-        res.table.write.mode("overwrite").parquet(f"{out_dir}/table/batch_id={batch_id}")
-        res.reports["outcomes"].write.mode("overwrite").parquet(f"{out_dir}/outcomes/batch_id={batch_id}")
+        earlier = read_batches(spark, f"{out_dir}/inserted", spec.ddl, below=batch_id)
+        present = base.select(spec.key) if earlier is None else base.select(spec.key).unionByName(earlier.select(spec.key))
+        ch = upload_changes(present, batch, spec)
+        ch.updates.write.mode("overwrite").parquet(f"{out_dir}/updates/batch_id={batch_id}")
+        ch.inserted.write.mode("overwrite").parquet(f"{out_dir}/inserted/batch_id={batch_id}")
+        ch.outcomes.write.mode("overwrite").parquet(f"{out_dir}/outcomes/batch_id={batch_id}")
 
     src = uploads.where(F.col("target_table") == spec.name)
     return src.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
-def final_table(spark: SparkSession, out_dir: str, spec: TableSpec, base: DataFrame) -> DataFrame:
-    t = latest_state(spark, f"{out_dir}/table", spec.ddl)
-    return base if t is None else t
+def final_upload_table(spark: SparkSession, out_dir: str, spec: TableSpec, base: DataFrame) -> DataFrame:
+    """The base plus appended rows, with the last update per key (in file order) applied to both."""
+    inserted = read_batches(spark, f"{out_dir}/inserted", spec.ddl)
+    rows = base if inserted is None else base.unionByName(inserted)
+    updates = read_batches(spark, f"{out_dir}/updates", _order_schema(spec, UPLOAD_ORDER))
+    if updates is None:
+        return rows
+    return replace_values(rows, last_per_key(updates, spec, ["file_id", "row_no"]), spec)
 
 
 def stream_apply_assessment_updates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,4 +140,4 @@ def stream_ingest_uploads_job(spark: SparkSession, tables_dir: str) -> DataFrame
     base = read_records(spark, tables_dir, ASSESSMENT)
     ups = spark.readStream.schema(INPUT_COLUMNS["upload_files"]).parquet(_glob(tables_dir, "upload_files"))
     start_upload_stream(ups, base, out, f"{out}/_checkpoint").awaitTermination()
-    return final_table(spark, out, ASSESSMENT, base)
+    return final_upload_table(spark, out, ASSESSMENT, base)

@@ -75,9 +75,12 @@ def test_upload_stream_in_batches_equals_batch_job(spark, data_root):
     base = read_records(spark, tables_dir, ASSESSMENT)
     from rollbook.sources.tables import INPUT_COLUMNS
 
-    stream = spark.readStream.schema(INPUT_COLUMNS["upload_files"]).option("maxFilesPerTrigger", 1).parquet(f"{d}/in")
-    sc.start_upload_stream(stream, base, f"{d}/out", f"{d}/ck").awaitTermination()
-    got = collect(sc.final_table(spark, f"{d}/out", ASSESSMENT, base))
+    def stream():
+        return spark.readStream.schema(INPUT_COLUMNS["upload_files"]).option("maxFilesPerTrigger", 1).parquet(f"{d}/in")
+
+    sc.start_upload_stream(stream(), base, f"{d}/out", f"{d}/ck").awaitTermination()
+    sc.start_upload_stream(stream(), base, f"{d}/out", f"{d}/ck").awaitTermination()
+    got = collect(sc.final_upload_table(spark, f"{d}/out", ASSESSMENT, base))
     want = collect(up.ingest_uploads(base, read_input(spark, tables_dir, "upload_files"), ASSESSMENT).table)
     assert_same(got, want, "uploads")
     assert_same(want, brute.ingest(tables_dir, "assessment")[0], "uploads vs sequential")
