@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rollbook.operators.changes import delete_keys, last_per_key, matched_rows, replace_values
 from rollbook.operators.ids import assign_new_keys, top_key_number
 from rollbook.operators.joins import keys_present
-from rollbook.plans.results import ChangeResult
+from rollbook.plans.results import ChangeResult, union_per_table
 from rollbook.sources.requests import (
     explode_records,
     field_text,
@@ -243,8 +243,8 @@ def request_change_counts(requests: DataFrame, tables: dict[str, DataFrame]) ->
     Validity is not checked. Stored keys are counted once per table (map-side
     combined), so a key held by many rows costs one row in the join.
     """
-    parts = []
-    for spec in ALL_SPECS:
+
+    def build(spec: TableSpec) -> DataFrame:
         reqs = _requests_for(requests, ("update", "delete"), spec)
         parsed = parse_request_bodies(reqs.where(F.col("route") == "update"))
         submitted_upd = parsed.select(
@@ -260,12 +260,13 @@ def request_change_counts(requests: DataFrame, tables: dict[str, DataFrame]) ->
             .groupBy("request_id")
             .agg(F.sum("_rows").cast("bigint").alias("matched"))
         )
-        parts.append(
+        return (
             submitted_upd.unionByName(submitted_del)
             .join(matched, "request_id", "left")
             .select(*REQ_COLS, "submitted", F.coalesce("matched", F.lit(0)).cast("bigint").alias("matched"))
         )
-    return reduce(DataFrame.unionByName, parts)
+
+    return union_per_table(build, ALL_SPECS)
 
 
 # Jobs over a folder of tables.
