@@ -10,7 +10,6 @@ runs as a shuffle join and adaptive execution splits skewed keys.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,12 +23,12 @@ def broadcast_bound(df: DataFrame) -> int:
 
 
 def sized(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``df`` cached and marked for broadcast when its row count is within the bound, else cached only.
+    """``df`` marked for broadcast when its row count is within the bound, else unchanged.
 
-    The count is one job over the small side; caching keeps the side from
-    being computed twice.
+    The count is one job over the small side, which stops once the bound is
+    passed. Nothing is cached: a long-lived session would otherwise keep every
+    checked side registered in its cache.
     """
-    df = df.persist(StorageLevel.DISK_ONLY)
     bound = broadcast_bound(df) if max_rows is None else max_rows
     n = df.limit(bound + 1).count()
     return F.broadcast(df) if n <= bound else df

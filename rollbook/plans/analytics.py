@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.values import usable_score
+from rollbook.session import checkpoint_dir
 from rollbook.sources.tables import read_records
 from rollbook.specs import ASSESSMENT, CLASS, PARENT, STUDENT, TEACHER
 
@@ -323,7 +323,8 @@ def approx_score_quantiles(assessments: DataFrame, exact_pairs: int = EXACT_QUAN
     A larger histogram falls back to one pass of ``percentile_approx``.
     """
     usable = assessments.where(F.col("assessment_score").isNotNull() & ~F.isnan("assessment_score"))
-    hist = usable.groupBy("assessment_name", "assessment_score").agg(F.count(F.lit(1)).alias("_c")).persist(StorageLevel.DISK_ONLY)
+    checkpoint_dir(assessments.sparkSession)
+    hist = usable.groupBy("assessment_name", "assessment_score").agg(F.count(F.lit(1)).alias("_c")).checkpoint()
     if hist.limit(exact_pairs + 1).count() <= exact_pairs:
         by_name = Window.partitionBy("assessment_name")
         upto = by_name.orderBy("assessment_score").rowsBetween(Window.unboundedPreceding, 0)
