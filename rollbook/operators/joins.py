@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.session import checkpoint_dir
+
 # Rows a side may hold to be broadcast; set rollbook.broadcast.maxRows to change it.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
@@ -23,12 +25,15 @@ def broadcast_bound(df: DataFrame) -> int:
 
 
 def sized(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``df`` marked for broadcast when its row count is within the bound, else unchanged.
+    """``df`` checkpointed, and marked for broadcast when its row count is within the bound.
 
-    The count is one job over the small side, which stops once the bound is
-    passed. Nothing is cached: a long-lived session would otherwise keep every
-    checked side registered in its cache.
+    The side is computed once into the shared checkpoint folder (so the count
+    and the join do not both recompute it, and nothing stays registered in the
+    session's cache); the count then reads that copy and stops once the bound
+    is passed.
     """
+    checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
     bound = broadcast_bound(df) if max_rows is None else max_rows
     n = df.limit(bound + 1).count()
     return F.broadcast(df) if n <= bound else df
