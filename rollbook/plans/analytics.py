@@ -397,8 +397,47 @@ WHERE s.student_id IS NOT NULL
 """
 
 
+def teacher_class_schedule(classes: DataFrame, teachers: DataFrame) -> DataFrame:
+    """Every class with its teacher's name, room and schedule, following class_sections.teacher_id.
+
+    ``teacher_lists_class`` tells whether that teacher row's own class_id
+    names the class back; the two links are never checked when records are
+    entered, so disagreements show where to clean up. Classes whose
+    teacher_id is NULL or "" are left out; an unknown teacher gives NULLs.
+    """
+    t = teachers.where(F.col("teacher_id").isNotNull() & (F.col("teacher_id") != "")).select(
+        F.col("teacher_id").alias("t_id"), F.col("name").alias("teacher_name"), F.col("class_id").alias("t_class")
+    )
+    c = classes.where(F.col("teacher_id").isNotNull() & (F.col("teacher_id") != ""))
+    return c.join(t, c["teacher_id"] == t["t_id"], "left").select(
+        "teacher_id",
+        "teacher_name",
+        "class_id",
+        "class_name",
+        "grade_level",
+        "room_number",
+        "schedule",
+        F.when(F.col("t_id").isNotNull(), F.coalesce(F.col("t_class") == F.col("class_id"), F.lit(False))).alias(
+            "teacher_lists_class"
+        ),
+    )
+
+
+TEACHER_CLASS_SCHEDULE_SQL = """
+SELECT c.teacher_id, t.name AS teacher_name, c.class_id, c.class_name, c.grade_level, c.room_number, c.schedule,
+       CASE WHEN t.teacher_id IS NULL THEN NULL ELSE coalesce(t.class_id = c.class_id, false) END AS teacher_lists_class
+FROM class_sections c
+LEFT JOIN teachers t ON t.teacher_id = c.teacher_id AND t.teacher_id <> ''
+WHERE c.teacher_id IS NOT NULL AND c.teacher_id <> ''
+"""
+
+
 # Jobs over a folder of tables.
 
+def teacher_class_schedule_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return teacher_class_schedule(read_records(spark, tables_dir, CLASS), read_records(spark, tables_dir, TEACHER))
+
+
 def student_score_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return student_score_summary(read_records(spark, tables_dir, ASSESSMENT))
 
