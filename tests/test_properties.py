@@ -37,6 +37,29 @@ def test_update_keeps_row_count_and_applies_values(spark, target, updates):
     assert_same(got, want, "update")
 
 
+@FAST
+@given(names=st.lists(st.text(alphabet="abc é'\"", min_size=0, max_size=4), min_size=1, max_size=5),
+       days=st.lists(st.integers(min_value=0, max_value=5000), min_size=5, max_size=5))
+def test_saving_an_unedited_snapshot_changes_nothing(spark, names, days):
+    import datetime as dt
+    import json
+
+    from rollbook.plans.edits import save_edits
+    from rollbook.specs import STUDENT
+
+    rows = [
+        (f"S{i + 1:03d}", n, n[::-1], dt.date(2005, 1, 1) + dt.timedelta(days=days[i]), "F", "1 Road", "P001", "T001")
+        for i, n in enumerate(names)
+    ]
+    table = spark.createDataFrame(rows, STUDENT.schema)
+    snap = [
+        (1, "student", i, json.dumps({c: (v.isoformat() if isinstance(v, dt.date) else v) for c, v in zip(STUDENT.names, r)}), False)
+        for i, r in enumerate(rows)
+    ]
+    snaps = spark.createDataFrame(snap, "snapshot_id bigint, target_table string, row_no int, row_json string, selected boolean")
+    assert_same(collect(save_edits(table, snaps, STUDENT).table), rows, "unedited")
+
+
 @FAST
 @given(n=st.integers(min_value=0, max_value=300), parts=st.integers(min_value=1, max_value=9), mod=st.integers(min_value=1, max_value=7))
 def test_sequence_is_gap_free(spark, n, parts, mod):
