@@ -29,7 +29,8 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-BYTE_HASH = mixed(LOWER.astype(np.uint64) + np.uint64(1))
+FOLDED = mixed(LOWER.astype(np.uint64) + np.uint64(1))
+EXACT = mixed(BYTES.astype(np.uint64) + np.uint64(1))
 
 
 @lru_cache(maxsize=4)
@@ -49,8 +50,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[: edges[-1]], edges
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, and the number of words of each text."""
+def word_hashes(texts: pa.Array, byte_hash: np.ndarray = FOLDED) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, and the number of words of each text. ``EXACT`` tells A-Z from a-z."""
     data, edges = text_bytes(texts)
     real = np.append(~IS_SPACE[data], False)
     before, after = np.append(False, real[:-1]), np.append(real[1:], False)
@@ -58,7 +59,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     after[edges[edges > 0] - 1] = False
     starts, ends = np.flatnonzero(real & ~before), np.flatnonzero(real & ~after) + 1
     room = 1 << max(21, len(data).bit_length())  # few distinct lengths, so the powers are reused
-    sums = np.append(np.uint64(0), np.cumsum(BYTE_HASH[data] * powers(FACTOR, room)[: len(data)], dtype=np.uint64))
+    sums = np.append(np.uint64(0), np.cumsum(byte_hash[data] * powers(FACTOR, room)[: len(data)], dtype=np.uint64))
     hashes = (sums[ends] - sums[starts]) * powers(pow(FACTOR, -1, 1 << 64), room)[starts]
     return mixed(hashes), np.diff(np.searchsorted(starts, edges))
 
@@ -68,13 +69,18 @@ def distinct(x: np.ndarray) -> np.ndarray:
     return x[np.append(True, x[1:] != x[:-1])]
 
 
-def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """Sorted distinct shingle hashes of each text; under ``width`` words, the whole text is one shingle."""
-    hashes, counts = word_hashes(texts)
+def windows(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Hash of every run of ``width`` words, also across texts."""
     grams = np.zeros(max(0, len(hashes) - width + 1), np.uint64)
     for k in range(width):
         grams = grams * np.uint64(FACTOR) + hashes[k : k + len(grams)]
-    grams, out, at = mixed(grams), [], 0
+    return mixed(grams)
+
+
+def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    """Sorted distinct shingle hashes of each text; under ``width`` words, the whole text is one shingle."""
+    hashes, counts = word_hashes(texts)
+    grams, out, at = windows(hashes, width), [], 0
     for n in counts.tolist():
         if n >= width:
             out.append(distinct(grams[at : at + n - width + 1]))
