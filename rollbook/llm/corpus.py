@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, wherever the optimizer moves the expression."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def keep_rows(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """Rows of ``docs`` whose ``doc_id`` is in ``ids`` (``left_semi``) or isn't (``left_anti``).
 
@@ -38,8 +44,16 @@ def keep_rows(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return docs.join(ids.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", how).select(docs.columns)
 
 
-def joined_spans(spans: Column, rank: dict[str, int]) -> Column:
-    """``kind:start:end`` for an array of (kind, start, end), by start, then in the order of ``rank``."""
-    order = F.create_map(*[F.lit(x) for kv in rank.items() for x in kv])
-    keyed = F.transform(spans, lambda s: F.struct(s["start"], order[s["kind"]], s["end"], s["kind"].alias("kind")))
-    return F.array_join(F.transform(F.array_sort(keyed), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+def joined_spans(spans: Column, kinds: tuple[str, ...]) -> Column:
+    """``kind:start:end`` for an array of (kind, start, end), by start, then in the order of ``kinds``."""
+    place = lambda s: F.array_position(F.array(*[F.lit(k) for k in kinds]), s["kind"])
+    keyed = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), place(s).alias("place"), s["end"].alias("end"), s["kind"].alias("kind")))
+    text = lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
+    return F.array_join(F.transform(F.array_sort(keyed), text), ",")
+
+
+def span_summary(rows: DataFrame, base: tuple[str, ...], kinds: tuple[str, ...]) -> DataFrame:
+    """(doc_id, n_<kind> for each base kind, base_sha256, spans) of rows with ``spans`` and ``base_spans``."""
+    count = lambda k: F.size(F.filter("base_spans", lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}")
+    digest = F.sha2(joined_spans(F.col("base_spans"), kinds), 256).alias("base_sha256")
+    return rows.select("doc_id", *[count(k) for k in base], digest, joined_spans(F.col("spans"), kinds).alias("spans"))

@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.corpus import WORD, keep_rows, read, stored
+from rollbook.llm.corpus import WORD, keep_rows, let, read, stored
 
 WIDTH = 5
 PERCENT = 80
@@ -29,13 +29,10 @@ RADIUS = len(BLOCKS) * (BLOCK_BITS + 1) - 1
 
 
 def shingles(text: Column, width: int) -> Column:
-    """Hashes of the text's word shingles in order; null under ``width`` words.
-
-    The words are bound to a lambda's variable, so they are split once wherever the optimizer moves this expression.
-    """
+    """Hashes of the text's word shingles in order; null under ``width`` words."""
     gram = lambda words, i: F.xxhash64(*[F.get(words, i + k) for k in range(width)])
     every = lambda words: F.when(F.size(words) >= width, F.transform(F.sequence(F.lit(0), F.size(words) - width), lambda i: gram(words, i)))
-    return F.get(F.transform(F.array(F.regexp_extract_all(F.lower(text.cast("string")), F.lit(WORD), F.lit(0))), every), F.lit(0))
+    return let(F.regexp_extract_all(F.lower(text.cast("string")), F.lit(WORD), F.lit(0)), every)
 
 
 def fingerprints(bags: DataFrame, key: str) -> DataFrame:
