@@ -16,12 +16,13 @@ import argparse
 import importlib
 
 from rollbook.session import build_session
-from rollbook.sinks import write_json_lines, write_result, write_table
+from rollbook.sinks import write_json_lines, write_result, write_table, write_text
 
 
 def _change(kind: str, spark, tables_dir: str, table: str):
     from rollbook.plans import edits, replay, requests, uploads
     from rollbook.sources.tables import read_input, read_records
+    from rollbook.streaming.feed import merge_feed
     from rollbook.specs import spec_for
 
     spec = spec_for(table)
@@ -36,6 +37,7 @@ def _change(kind: str, spark, tables_dir: str, table: str):
         "adds": lambda: requests.add_records(target, reqs(), spec),
         "replay": lambda: replay.replay_requests(target, reqs(), spec),
         "save": lambda: edits.save_edits(target, read_input(spark, tables_dir, "grid_snapshots"), spec),
+        "feed": lambda: merge_feed(target, read_input(spark, tables_dir, "feed_rows"), spec),
     }
     return kinds[kind]()
 
@@ -47,7 +49,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("job", help="module.function under the rollbook package, e.g. plans.uploads.ingest_student_uploads_job")
     run.add_argument("--format", choices=["parquet", "json"], default="parquet")
     change = sub.add_parser("change", help="apply one kind of change to a table and write it with its reports")
-    change.add_argument("kind", choices=["ingest", "updates", "deletes", "adds", "replay", "save"])
+    change.add_argument("kind", choices=["ingest", "updates", "deletes", "adds", "replay", "save", "feed"])
     change.add_argument("table", help="student, parent, teacher, class or assessment")
     for p in (run, change):
         p.add_argument("--tables", required=True, help="folder with one <table>.parquet per table")
@@ -60,7 +62,9 @@ def main(argv: list[str] | None = None) -> None:
         return
     module, func = args.job.rsplit(".", 1)
     df = getattr(importlib.import_module(f"rollbook.{module}"), func)(spark, args.tables)
-    if args.format == "json":
+    if args.format == "json" and df.columns == ["record"]:
+        write_text(df, "record", args.out)  # each row is a JSON object already
+    elif args.format == "json":
         write_json_lines(df, args.out)
     else:
         write_table(df, args.out)

@@ -17,10 +17,12 @@ MISSING_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "NaN",
 DATE_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss", "yyyy/M/d", "M/d/yyyy")
 
 # Plain decimal text: optional minus, digits, optional fraction, no spaces.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # Excel stores dates as day counts from this day.
 EXCEL_EPOCH = "1899-12-30"
+# Day counts that fall in the years 1 to 9999.
+EXCEL_DAYS = (-693_593, 2_958_465)
 
 
 def col_(c: Column | str) -> Column:
@@ -58,10 +60,11 @@ def is_plain_decimal(c: Column | str) -> Column:
 
 
 def excel_serial_to_date(c: Column | str) -> Column:
-    """A spreadsheet date number as a date; NULL unless the text is a plain number."""
+    """A spreadsheet date number as a date; NULL unless the text is a plain number of a day in the years 1 to 9999."""
     c = col_(c)
     days = F.floor(c.try_cast("double"))
-    return F.when(is_plain_decimal(c), F.date_add(F.lit(EXCEL_EPOCH).cast("date"), days.cast("int")))
+    known = is_plain_decimal(c) & days.between(*EXCEL_DAYS)
+    return F.when(known, F.date_add(F.lit(EXCEL_EPOCH).cast("date"), days.try_cast("int")))
 
 
 def key_number(c: Column | str, prefix: str) -> Column:
@@ -86,7 +89,7 @@ def format_key(prefix: str, n: Column | str) -> Column:
 
 def is_well_formed_key(c: Column | str, prefix: str) -> Column:
     """The whole text is the prefix letter followed by one or more ASCII digits."""
-    return F.coalesce(col_(c).rlike(f"^{prefix}[0-9]+$"), F.lit(False))
+    return F.coalesce(col_(c).rlike(f"^{prefix}[0-9]+\\z"), F.lit(False))
 
 
 def score_text(c: Column | str) -> Column:
@@ -111,6 +114,6 @@ def repaired_phone(c: Column | str) -> Column:
     return (
         F.when(c.isNull(), None)
         .when(c.isin("nan", "NaN", "None") | c.rlike(r"^\s*$"), F.lit(None).cast("string"))
-        .when(c.rlike(r"^[0-9]+\.0$"), F.regexp_replace(c, r"\.0$", ""))
+        .when(c.rlike(r"^[0-9]+\.0\z"), F.regexp_replace(c, r"\.0\z", ""))
         .otherwise(c)
     )

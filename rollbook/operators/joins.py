@@ -3,7 +3,7 @@ large table only for the keys a small input names.
 
 Change inputs (requests, snapshots, upload files, feed lines) are small next
 to the stored tables. Joining the stored table against the input's distinct
-keys, broadcast when their count is within a bound, scans only the key
+keys, broadcast when their size is within a bound, scans only the key
 column and never shuffles the large table; beyond the bound the same join
 runs as a shuffle join and adaptive execution splits skewed keys.
 """
@@ -12,31 +12,40 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rollbook.session import checkpoint_dir
 
-# Rows a side may hold to be broadcast; set rollbook.broadcast.maxRows to change it.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# Bytes a side may hold to be broadcast; set rollbook.broadcast.maxBytes to change it.
+DEFAULT_BROADCAST_BYTES = 64_000_000
 
 
 def broadcast_bound(df: DataFrame) -> int:
-    conf = df.sparkSession.conf.get("rollbook.broadcast.maxRows", None)
-    return int(conf) if conf else DEFAULT_BROADCAST_ROWS
+    conf = df.sparkSession.conf.get("rollbook.broadcast.maxBytes", None)
+    return int(conf) if conf else DEFAULT_BROADCAST_BYTES
 
 
-def sized(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``df`` checkpointed, and marked for broadcast when its row count is within the bound.
+def byte_size(df: DataFrame) -> int:
+    """Bytes of all values: the length of text, binary and nested values, and 8 for every column."""
+    sizes = [F.lit(8 * len(df.columns)).cast("bigint")]
+    for f in df.schema.fields:
+        if isinstance(f.dataType, (T.StringType, T.BinaryType)):
+            sizes.append(F.coalesce(F.octet_length(f.name), F.lit(0)))
+        elif isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            sizes.append(F.coalesce(F.octet_length(F.col(f.name).cast("string")), F.lit(0)))
+    return df.agg(F.sum(sum(sizes[1:], sizes[0]))).first()[0] or 0
 
-    The side is computed once into the shared checkpoint folder (so the count
-    and the join do not both recompute it, and nothing stays registered in the
-    session's cache); the count then reads that copy and stops once the bound
-    is passed.
+
+def sized(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed, and marked for broadcast when its bytes are within the bound.
+
+    The side is computed once into the shared checkpoint folder, so measuring
+    and joining do not both recompute it, and nothing stays registered in the
+    session's cache.
     """
     checkpoint_dir(df.sparkSession)
     df = df.checkpoint()
-    bound = broadcast_bound(df) if max_rows is None else max_rows
-    n = df.limit(bound + 1).count()
-    return F.broadcast(df) if n <= bound else df
+    return F.broadcast(df) if byte_size(df) <= broadcast_bound(df) else df
 
 
 def keys_present(target: DataFrame, key: str, candidates: DataFrame, cand_col: str, out_col: str = "_pk") -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook.session import checkpoint_dir
+
 SCAN_PARTITIONS = 64
 
 
@@ -29,8 +31,11 @@ def running(df: DataFrame, order: list[Column | str], aggs: dict[str, tuple[str,
     must be a total order.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = df.repartitionByRange(partitions or scan_partitions(df), *cols).withColumn("_part", F.spark_partition_id())
-    fns ={"sum": F.sum, "max": F.max}
+    # The ranged rows are used twice. Written once, both uses see the same
+    # partitions; a second range exchange would sample other bounds.
+    checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(partitions or scan_partitions(df), *cols).withColumn("_part", F.spark_partition_id()).checkpoint()
+    fns = {"sum": F.sum, "max": F.max}
     per_part = ranged.groupBy("_part").agg(*[fns[fn](c).alias(f"_p_{n}") for n, (fn, c, _) in aggs.items()])
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_part.select("_part", *[fns[fn](f"_p_{n}").over(before).alias(f"_b_{n}") for n, (fn, _, _) in aggs.items()])

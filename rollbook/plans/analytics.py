@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.values import usable_score
-from rollbook.session import checkpoint_dir
 from rollbook.sources.tables import read_records
 from rollbook.specs import ASSESSMENT, CLASS, PARENT, STUDENT, TEACHER
 
@@ -307,35 +306,12 @@ WHERE s.student_id IS NOT NULL
 """
 
 # Rank accuracy of the approximate quantiles: 1 / accuracy of the row count.
-QUANTILE_ACCURACY = 2000
+QUANTILE_ACCURACY = 10_000
 
 
-# Distinct (name, score) pairs up to which quartiles are computed exactly.
-EXACT_QUANTILE_PAIRS = 5_000_000
-
-
-def approx_score_quantiles(assessments: DataFrame, exact_pairs: int = EXACT_QUANTILE_PAIRS) -> DataFrame:
-    """Quartiles of usable scores per assessment name: the smallest score with at least q*n scores at or below it.
-
-    Scores take few distinct values, so the job first counts rows per (name,
-    score), combined map-side, and, when that histogram has at most
-    ``exact_pairs`` rows, reads exact quartiles off running counts per name.
-    A larger histogram falls back to one pass of ``percentile_approx``.
-    """
+def approx_score_quantiles(assessments: DataFrame) -> DataFrame:
+    """Approximate quartiles of usable scores per assessment name, in one pass with map-side summaries."""
     usable = assessments.where(F.col("assessment_score").isNotNull() & ~F.isnan("assessment_score"))
-    checkpoint_dir(assessments.sparkSession)
-    hist = usable.groupBy("assessment_name", "assessment_score").agg(F.count(F.lit(1)).alias("_c")).checkpoint()
-    if hist.limit(exact_pairs + 1).count() <= exact_pairs:
-        by_name = Window.partitionBy("assessment_name")
-        upto = by_name.orderBy("assessment_score").rowsBetween(Window.unboundedPreceding, 0)
-        cum = hist.select(
-            "assessment_name", "assessment_score", F.sum("_c").over(upto).alias("_cum"), F.sum("_c").over(by_name).alias("_n")
-        )
-        picks = [
-            F.min(F.when(F.col("_cum") >= F.col("_n") * q, F.col("assessment_score"))).alias(name)
-            for q, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))
-        ]
-        return cum.groupBy("assessment_name").agg(F.max("_n").alias("scored"), *picks)
     q = F.percentile_approx("assessment_score", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
     return (
         usable.groupBy("assessment_name")

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from rollbook.operators.search import first_page, search_literal, search_rows
 from rollbook.sources.tables import read_records
-from rollbook.specs import ASSESSMENT, PARENT, STUDENT, TableSpec
+from rollbook.specs import ASSESSMENT, CLASS, PARENT, STUDENT, TEACHER, TableSpec
 
 # Default searches of the registered jobs: a regular expression over student
 # and assessment cells, and a literal text with a regex metacharacter for
@@ -177,3 +177,15 @@ def export_assessments_json_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 def export_students_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return json_records(read_records(spark, tables_dir, STUDENT))
+
+
+def export_parents_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return json_records(read_records(spark, tables_dir, PARENT))
+
+
+def export_teachers_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return json_records(read_records(spark, tables_dir, TEACHER))
+
+
+def export_classes_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return json_records(read_records(spark, tables_dir, CLASS))

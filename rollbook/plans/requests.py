@@ -311,6 +311,8 @@ def _delete_job(spec: TableSpec):
 apply_student_deletes_job = _delete_job(STUDENT)
 apply_assessment_deletes_job = _delete_job(ASSESSMENT)
 apply_class_deletes_job = _delete_job(CLASS)
+apply_parent_deletes_job = _delete_job(PARENT)
+apply_teacher_deletes_job = _delete_job(TEACHER)
 
 
 def _add_job(spec: TableSpec):
@@ -351,3 +353,5 @@ WHERE NOT EXISTS (SELECT 1 FROM api_requests r
 APPLY_STUDENT_DELETES_SQL = APPLY_DELETES_SQL.format(stored="students", name="student", key="student_id")
 APPLY_ASSESSMENT_DELETES_SQL = APPLY_DELETES_SQL.format(stored="assessments", name="assessment", key="assessment_id")
 APPLY_CLASS_DELETES_SQL = APPLY_DELETES_SQL.format(stored="class_sections", name="class", key="class_id")
+APPLY_PARENT_DELETES_SQL = APPLY_DELETES_SQL.format(stored="parents", name="parent", key="parent_id")
+APPLY_TEACHER_DELETES_SQL = APPLY_DELETES_SQL.format(stored="teachers", name="teacher", key="teacher_id")

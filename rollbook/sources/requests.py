@@ -27,6 +27,15 @@ def _typed_map(text: Column) -> Column:
     return F.transform_values(text, lambda k, v: F.schema_of_variant(v))
 
 
+def _whole_json(kind: str) -> Column:
+    """The body as ``kind``; NULL unless all of it is JSON.
+
+    The parser stops at the end of the first value. Inside a wrapper object, anything after that value is an error.
+    """
+    wrapped = F.concat(F.lit('{"body":'), F.col("body"), F.lit("}"))
+    return F.from_json(wrapped, f"body {kind}", {"allowSingleQuotes": "false"})["body"]
+
+
 def parse_request_bodies(requests: DataFrame) -> DataFrame:
     """Add ``body_ok`` and ``records``: an array of (text, vals) structs, one per record.
 
@@ -34,10 +43,8 @@ def parse_request_bodies(requests: DataFrame) -> DataFrame:
     treated as a one-record array. Anything else gives ``body_ok`` false.
     """
     is_array = F.col("route").isin(*ARRAY_ROUTES)
-    arr_text = F.from_json("body", "array<map<string,string>>")
-    arr_vals = F.from_json("body", "array<map<string,variant>>")
-    obj_text = F.from_json("body", "map<string,string>")
-    obj_vals = F.from_json("body", "map<string,variant>")
+    arr_text, arr_vals = _whole_json("array<map<string,string>>"), _whole_json("array<map<string,variant>>")
+    obj_text, obj_vals = _whole_json("map<string,string>"), _whole_json("map<string,variant>")
     text = F.when(is_array, arr_text).otherwise(F.when(obj_text.isNotNull(), F.array(obj_text)))
     vals = F.when(is_array, arr_vals).otherwise(F.when(obj_vals.isNotNull(), F.array(obj_vals)))
     parsed = requests.withColumn("_text", text).withColumn("_vals", vals)

@@ -7,6 +7,7 @@ scan prunes to the columns a job uses and pushes its filters down.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,16 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Parquet files under ``path``; no rows when nothing has been written there yet. Other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_records(spark: SparkSession, tables_dir: str, spec: TableSpec) -> DataFrame:
     """A stored record table with its spec's columns, in table order."""
     df = spark.read.parquet(table_path(tables_dir, spec.stored))

@@ -18,12 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.operators.changes import last_per_key, replace_values
-from rollbook.operators.joins import rows_for_keys
 from rollbook.plans.requests import update_records_with_status
 from rollbook.plans.uploads import upload_changes
 from rollbook.session import checkpoint_dir, scratch_path
 from rollbook.sources.requests import update_values
-from rollbook.sources.tables import INPUT_COLUMNS, read_records, table_path
+from rollbook.sources.tables import INPUT_COLUMNS, read_records, read_written, table_path
 from rollbook.specs import ASSESSMENT, TableSpec
 
 
@@ -32,13 +31,9 @@ def _glob(tables_dir: str, name: str) -> str:
     return p[:-1] + "[" + p[-1] + "]"
 
 
-def read_batches(spark: SparkSession, folder: str, schema: str, below: int | None = None) -> DataFrame | None:
-    """Everything written under ``folder/batch_id=<n>`` (for n below ``below``), or None."""
-    try:
-        df = spark.read.schema(schema + ", batch_id bigint").parquet(folder)
-        df.limit(1).count()
-    except Exception:
-        return None
+def read_batches(spark: SparkSession, folder: str, schema: str, below: int | None = None) -> DataFrame:
+    """Everything written under ``folder/batch_id=<n>`` (for n below ``below``); no rows before the first batch."""
+    df = read_written(spark, folder, schema + ", batch_id bigint")
     if below is not None:
         df = df.where(F.col("batch_id") < below)
     return df.drop("batch_id")
@@ -56,9 +51,7 @@ def start_update_stream(requests: DataFrame, base: DataFrame, out_dir: str, chec
     """Apply update requests for ``spec`` as they arrive, the last record per key winning.
 
     Per batch: ``updates/`` holds the batch's winning record per key with its
-    (request_id, item_no); ``changed/`` the stored rows those keys touch, with
-    the latest values over all batches so far; ``rejected/`` the rejected
-    requests. Keeping the greater order across batches makes the result
+    (request_id, item_no); ``rejected/`` the rejected requests. Keeping the greater order across batches makes the result
     independent of how requests are split into batches.
     """
     spark = base.sparkSession
@@ -74,12 +67,6 @@ def start_update_stream(requests: DataFrame, base: DataFrame, out_dir: str, chec
             .select(*[F.col(f"_s.{c}").alias(c) for c in fresh.columns])
         )
         batch_updates.write.mode("overwrite").parquet(f"{out_dir}/updates/batch_id={batch_id}")
-        written = spark.read.schema(_order_schema(spec, UPDATE_ORDER)).parquet(f"{out_dir}/updates/batch_id={batch_id}")
-        history = read_batches(spark, f"{out_dir}/updates", _order_schema(spec, UPDATE_ORDER))
-        touched = rows_for_keys(history, spec.key, written, spec.key)
-        latest = last_per_key(touched, spec, ["request_id", "item_no"])
-        changed = replace_values(rows_for_keys(base, spec.key, written, spec.key), latest, spec)
-        changed.write.mode("overwrite").parquet(f"{out_dir}/changed/batch_id={batch_id}")
         per_req.where(~F.col("valid")).select("request_id").write.mode("overwrite").parquet(f"{out_dir}/rejected/batch_id={batch_id}")
 
     src = requests.where((F.col("route") == "update") & (F.col("target_table") == spec.name))
@@ -89,8 +76,6 @@ def start_update_stream(requests: DataFrame, base: DataFrame, out_dir: str, chec
 def final_table(spark: SparkSession, out_dir: str, spec: TableSpec, base: DataFrame) -> DataFrame:
     """The stored base with every batch's updates folded in (last record per key wins)."""
     history = read_batches(spark, f"{out_dir}/updates", _order_schema(spec, UPDATE_ORDER))
-    if history is None:
-        return base
     return replace_values(base, last_per_key(history, spec, ["request_id", "item_no"]), spec)
 
 
@@ -107,7 +92,7 @@ def start_upload_stream(uploads: DataFrame, base: DataFrame, out_dir: str, check
     def apply(batch: DataFrame, batch_id: int) -> None:
         checkpoint_dir(spark)
         earlier = read_batches(spark, f"{out_dir}/inserted", spec.ddl, below=batch_id)
-        present = base.select(spec.key) if earlier is None else base.select(spec.key).unionByName(earlier.select(spec.key))
+        present = base.select(spec.key).unionByName(earlier.select(spec.key))
         ch = upload_changes(present, batch, spec)
         ch.updates.write.mode("overwrite").parquet(f"{out_dir}/updates/batch_id={batch_id}")
         ch.inserted.write.mode("overwrite").parquet(f"{out_dir}/inserted/batch_id={batch_id}")
@@ -120,10 +105,8 @@ def start_upload_stream(uploads: DataFrame, base: DataFrame, out_dir: str, check
 def final_upload_table(spark: SparkSession, out_dir: str, spec: TableSpec, base: DataFrame) -> DataFrame:
     """The base plus appended rows, with the last update per key (in file order) applied to both."""
     inserted = read_batches(spark, f"{out_dir}/inserted", spec.ddl)
-    rows = base if inserted is None else base.unionByName(inserted)
+    rows = base.unionByName(inserted)
     updates = read_batches(spark, f"{out_dir}/updates", _order_schema(spec, UPLOAD_ORDER))
-    if updates is None:
-        return rows
     return replace_values(rows, last_per_key(updates, spec, ["file_id", "row_no"]), spec)
 
 
