@@ -17,7 +17,7 @@ are linked, and linked documents form groups.
    count. Inside a group a document already reached is not compared again, so
    a thousand near copies give a thousand links, not half a million.
 
-Nodes that no token can divide consist of near copies. They are dealt at
+Nodes that a token hardly divides consist of near copies. They are dealt at
 random to tasks that all hold the same first document, differently in each
 tree, so nothing is dropped and no task grows with the group.
 """
@@ -41,6 +41,7 @@ LEVELS = 4
 COORDINATES = 128
 NODE_DOCS = 1_000  # a node with more documents, or more shingles, than this branches again
 NODE_SHINGLES = 2_000_000
+UNDIVIDED = 0.6  # share of a node's documents in one branch from which it counts as made of near copies
 # Estimated from 128 sketch bytes, a true similarity of 0.8 falls below 0.65 once in 50,000 pairs.
 SLACK = 0.15
 
@@ -151,29 +152,37 @@ def token(tree: Column, level: int) -> Column:
     return F.col("tokens")[tree * LEVELS + level]
 
 
+def dealt(large: DataFrame) -> DataFrame:
+    """(node, doc_id): the documents of nodes made of near copies, dealt at random to tasks that share the first one."""
+    tasks = F.greatest(F.ceil(2 * F.col("docs") / NODE_DOCS), F.ceil(2 * F.col("shingles") / NODE_SHINGLES))
+    mine = F.array(F.pmod(F.xxhash64("doc_id", "tree"), tasks))
+    part = F.explode(F.when(F.col("doc_id") == F.col("first"), F.sequence(F.lit(0).cast("long"), tasks - 1)).otherwise(mine))
+    return large.select("node", "doc_id", part.alias("part")).select(F.xxhash64("node", "part").alias("node"), "doc_id")
+
+
 def leaves(sets: DataFrame) -> DataFrame:
     """(node, doc_id): the small nodes of all trees, each with two documents or more."""
     first = [F.struct(F.lit(t).alias("tree"), F.xxhash64(F.lit(t), token(F.lit(t), 0)).alias("node")) for t in range(TREES)]
     nodes = sets.select("doc_id", "n_shingles", F.explode(F.array(*first)).alias("at")).select("doc_id", "n_shingles", "at.*")
-    done = None
+    nodes, done = nodes.withColumn("parent_docs", F.lit(None).cast("long")), None
     for level in range(1, LEVELS + 1):
         sizes = nodes.groupBy("node").agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles"), F.min("doc_id").alias("first"))
-        dealt = stored(nodes.join(sizes.where("docs > 1"), "node"), "nodes")
-        small = dealt.where(fits()).select("node", "doc_id")
+        placed = stored(nodes.join(sizes.where("docs > 1"), "node"), "nodes")
+        small = placed.where(fits()).select("node", "doc_id")
         done = small if done is None else done.union(small)
-        large = dealt.where(~fits())
+        large = placed.where(~fits())
         if large.isEmpty():
             return done
+        # A token that most of the parent's documents share tells near copies: more tokens wouldn't divide them either.
+        copies = F.lit(level == LEVELS) | F.coalesce(F.col("docs") >= UNDIVIDED * F.col("parent_docs"), F.lit(False))
+        done = done.union(dealt(large.where(copies)))
         if level < LEVELS:
             own, other = token(F.col("tree"), level), token((F.col("tree") + 1) % TREES, level)
             branch = F.when(F.pmod("node", F.lit(4)) == 0, F.array(F.xxhash64("node", F.lit(0), own), F.xxhash64("node", F.lit(1), other)))
-            nodes = large.select("doc_id", "n_shingles", "tree", "node").join(sets.select("doc_id", "tokens"), "doc_id").select(
-                "doc_id", "n_shingles", "tree", F.explode(branch.otherwise(F.array(F.xxhash64("node", F.lit(0), own)))).alias("node")
-            )
-    tasks = F.greatest(F.ceil(2 * F.col("docs") / NODE_DOCS), F.ceil(2 * F.col("shingles") / NODE_SHINGLES))
-    mine = F.array(F.pmod(F.xxhash64("doc_id", "tree"), tasks))
-    part = F.explode(F.when(F.col("doc_id") == F.col("first"), F.sequence(F.lit(0).cast("long"), tasks - 1)).otherwise(mine))
-    return done.union(large.select("node", "doc_id", part.alias("part")).select(F.xxhash64("node", "part").alias("node"), "doc_id"))
+            again = large.where(~copies).select("doc_id", "n_shingles", "tree", "node", F.col("docs").alias("parent_docs"))
+            nodes = again.join(sets.select("doc_id", "tokens"), "doc_id").select(
+                "doc_id", "n_shingles", "tree", F.explode(branch.otherwise(F.array(F.xxhash64("node", F.lit(0), own)))).alias("node"), "parent_docs")
+    return done
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
