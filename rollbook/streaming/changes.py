@@ -1,12 +1,14 @@
 """Streaming versions of the ordered change jobs: assessment update requests
 and upload files applied as they arrive.
 
-A micro-batch never rewrites the whole table. Each batch writes only what it
-changes, under its batch id: the winning update per key (with the order that
-decides between batches), the rows it appends, and its outcome reports. The
-current table is the stored base with every batch's changes folded in, which
-:func:`final_table` and :func:`final_upload_table` compute with one
-aggregate and one join. A batch replayed after a stop overwrites its own
+Each batch writes what it changes under its batch id: the winning update per
+key (with the order that decides between batches), the rows it appends, and
+its outcome reports. The current table is the stored base with every batch's
+changes folded in, which :func:`final_table` and :func:`final_upload_table`
+compute with one aggregate and one join. Every ``table_every`` batches that
+table is written out whole, for readers that want plain Parquet
+(:func:`written_table`); a large table with frequent batches wants a larger
+number there. A batch replayed after a stop overwrites its own
 folders, so a restart from the checkpoint applies nothing twice, whatever the
 batch sizes.
 """
@@ -39,6 +41,19 @@ def read_batches(spark: SparkSession, folder: str, schema: str, below: int | Non
     return df.drop("batch_id")
 
 
+def write_table(table: DataFrame, out_dir: str, batch_id: int, every: int) -> None:
+    """Write the table as of this batch under ``table/``, after every ``every``-th batch."""
+    if (batch_id + 1) % every == 0:
+        table.write.mode("overwrite").parquet(f"{out_dir}/table/batch_id={batch_id}")
+
+
+def written_table(spark: SparkSession, out_dir: str, spec: TableSpec) -> DataFrame:
+    """The newest table that a stream has written out; no rows before the first one."""
+    df = read_written(spark, f"{out_dir}/table", spec.ddl + ", batch_id bigint")
+    newest = df.agg(F.max("batch_id")).first()[0]
+    return df.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
+
+
 def _order_schema(spec: TableSpec, order: str) -> str:
     return spec.ddl + ", " + order
 
@@ -47,12 +62,13 @@ UPDATE_ORDER = "request_id bigint, item_no int"
 UPLOAD_ORDER = "file_id bigint, row_no int"
 
 
-def start_update_stream(requests: DataFrame, base: DataFrame, out_dir: str, checkpoint: str, spec: TableSpec = ASSESSMENT) -> StreamingQuery:
+def start_update_stream(requests: DataFrame, base: DataFrame, out_dir: str, checkpoint: str, spec: TableSpec = ASSESSMENT, table_every: int = 1) -> StreamingQuery:
     """Apply update requests for ``spec`` as they arrive, the last record per key winning.
 
     Per batch: ``updates/`` holds the batch's winning record per key with its
-    (request_id, item_no); ``rejected/`` the rejected requests. Keeping the greater order across batches makes the result
-    independent of how requests are split into batches.
+    (request_id, item_no); ``rejected/`` the rejected requests. Keeping the
+    greater order across batches makes the result independent of how requests
+    are split into batches.
     """
     spark = base.sparkSession
 
@@ -68,18 +84,19 @@ def start_update_stream(requests: DataFrame, base: DataFrame, out_dir: str, chec
         )
         batch_updates.write.mode("overwrite").parquet(f"{out_dir}/updates/batch_id={batch_id}")
         per_req.where(~F.col("valid")).select("request_id").write.mode("overwrite").parquet(f"{out_dir}/rejected/batch_id={batch_id}")
+        write_table(final_table(spark, out_dir, spec, base, batch_id + 1), out_dir, batch_id, table_every)
 
     src = requests.where((F.col("route") == "update") & (F.col("target_table") == spec.name))
     return src.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
-def final_table(spark: SparkSession, out_dir: str, spec: TableSpec, base: DataFrame) -> DataFrame:
-    """The stored base with every batch's updates folded in (last record per key wins)."""
-    history = read_batches(spark, f"{out_dir}/updates", _order_schema(spec, UPDATE_ORDER))
+def final_table(spark: SparkSession, out_dir: str, spec: TableSpec, base: DataFrame, below: int | None = None) -> DataFrame:
+    """The stored base with the updates of every batch (or those below ``below``) folded in; the last record per key wins."""
+    history = read_batches(spark, f"{out_dir}/updates", _order_schema(spec, UPDATE_ORDER), below)
     return replace_values(base, last_per_key(history, spec, ["request_id", "item_no"]), spec)
 
 
-def start_upload_stream(uploads: DataFrame, base: DataFrame, out_dir: str, checkpoint: str, spec: TableSpec = ASSESSMENT) -> StreamingQuery:
+def start_upload_stream(uploads: DataFrame, base: DataFrame, out_dir: str, checkpoint: str, spec: TableSpec = ASSESSMENT, table_every: int = 1) -> StreamingQuery:
     """Merge upload files for ``spec`` as they land, in file_id order.
 
     Per batch, presence of a key is checked against the base and the rows
@@ -97,16 +114,17 @@ def start_upload_stream(uploads: DataFrame, base: DataFrame, out_dir: str, check
         ch.updates.write.mode("overwrite").parquet(f"{out_dir}/updates/batch_id={batch_id}")
         ch.inserted.write.mode("overwrite").parquet(f"{out_dir}/inserted/batch_id={batch_id}")
         ch.outcomes.write.mode("overwrite").parquet(f"{out_dir}/outcomes/batch_id={batch_id}")
+        write_table(final_upload_table(spark, out_dir, spec, base, batch_id + 1), out_dir, batch_id, table_every)
 
     src = uploads.where(F.col("target_table") == spec.name)
     return src.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
-def final_upload_table(spark: SparkSession, out_dir: str, spec: TableSpec, base: DataFrame) -> DataFrame:
+def final_upload_table(spark: SparkSession, out_dir: str, spec: TableSpec, base: DataFrame, below: int | None = None) -> DataFrame:
     """The base plus appended rows, with the last update per key (in file order) applied to both."""
-    inserted = read_batches(spark, f"{out_dir}/inserted", spec.ddl)
+    inserted = read_batches(spark, f"{out_dir}/inserted", spec.ddl, below)
     rows = base.unionByName(inserted)
-    updates = read_batches(spark, f"{out_dir}/updates", _order_schema(spec, UPLOAD_ORDER))
+    updates = read_batches(spark, f"{out_dir}/updates", _order_schema(spec, UPLOAD_ORDER), below)
     return replace_values(rows, last_per_key(updates, spec, ["file_id", "row_no"]), spec)
 
 
@@ -115,7 +133,7 @@ def stream_apply_assessment_updates_job(spark: SparkSession, tables_dir: str) ->
     base = read_records(spark, tables_dir, ASSESSMENT)
     reqs = spark.readStream.schema(INPUT_COLUMNS["api_requests"]).parquet(_glob(tables_dir, "api_requests"))
     start_update_stream(reqs, base, out, f"{out}/_checkpoint").awaitTermination()
-    return final_table(spark, out, ASSESSMENT, base)
+    return written_table(spark, out, ASSESSMENT)
 
 
 def stream_ingest_uploads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,4 +141,4 @@ def stream_ingest_uploads_job(spark: SparkSession, tables_dir: str) -> DataFrame
     base = read_records(spark, tables_dir, ASSESSMENT)
     ups = spark.readStream.schema(INPUT_COLUMNS["upload_files"]).parquet(_glob(tables_dir, "upload_files"))
     start_upload_stream(ups, base, out, f"{out}/_checkpoint").awaitTermination()
-    return final_upload_table(spark, out, ASSESSMENT, base)
+    return written_table(spark, out, ASSESSMENT)

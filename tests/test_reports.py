@@ -144,3 +144,22 @@ def test_report_lines(spark, tables_dir):
     assert {r["student_id"] for r in lines} == ids
     pat = re.compile(r"^\[\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\] .+: \d+ assessments, ")
     assert all(pat.match(r["line"]) for r in lines)
+
+
+def test_every_attention_rule_and_its_action(spark):
+    # Made-up students: one for each rule, one that needs nothing and one without usable scores.
+    import datetime as dt
+
+    from rollbook.specs import ASSESSMENT, STUDENT
+
+    weekly = {"low": [45, 45, 45, 45], "falling": [90, 80, 70, 60], "latest": [90, 95, 99, 30, 95, 99, 39], "fine": [70, 71, 72, 73], "none": [None, math.nan]}
+    day = lambda week: dt.date(2024, 1, 1) + dt.timedelta(weeks=week)
+    weeks = lambda name, k: 0 if name == "latest" and k < 6 else k
+    rows = [(f"A{k}", name, "Quiz", day(weeks(name, k)), None if x is None else float(x), "") for name, scores in weekly.items() for k, x in enumerate(scores)]
+    students = spark.createDataFrame([("low", "L", "One", None, "", "", "", "")], STUDENT.schema)
+    found = analytics.students_needing_attention(spark.createDataFrame(rows, ASSESSMENT.schema), students)
+    assert {r.student_id: (r.flags, r.action, r.first_name) for r in found.collect()} == {
+        "low": (["low_average"], "arrange extra support and a parent meeting", "L"),
+        "falling": (["falling_trend"], "review recent work with the student", None),
+        "latest": (["low_latest_score"], "check the latest assessment", None),
+    }
