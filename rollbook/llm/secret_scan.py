@@ -2,7 +2,7 @@
 
 Each text starts a worklist. Every layer taken from it is scanned, and the
 encoded tokens inside it are unwrapped into further layers, until nothing new
-appears. A layer keeps, for each of its characters, the span of the original
+appears at any place. A layer keeps, for each of its characters, the span of the original
 text that it came from, so that finds in any layer point into the document.
 """
 
@@ -97,13 +97,14 @@ def inner(layer: Layer, unread: Callable[[], None]) -> Iterator[Layer]:
 
 def secrets(text: str) -> tuple[list, list, int]:
     """Spans found in the text itself, all spans, and the number of layers too large to read."""
-    base, every, seen, missed = list(scan(text)), set(), {text}, []
+    base, every, seen, missed = list(scan(text)), set(), set(), []
     work: list[Layer] = [(text, None, None)]
     while work:
         layer = work.pop()
         for plain, starts, ends in inner(layer, lambda: missed.append(1)):
-            if plain not in seen:
-                seen.add(plain)
+            place = (plain, starts[0], ends[-1])  # the same text elsewhere has spans of its own
+            if place not in seen:
+                seen.add(place)
                 every |= {(kind, starts[a], ends[b - 1]) for kind, a, b in scan(plain)}
                 work.append((plain, starts, ends))
     return base, base + sorted(every - set(base)), len(missed)
