@@ -2,8 +2,9 @@
 
 Each text starts a worklist. Every layer taken from it is scanned, and the
 encoded tokens inside it are unwrapped into further layers, until nothing new
-appears at any place. A layer keeps, for each of its characters, the span of the original
-text that it came from, so that finds in any layer point into the document.
+appears at any place. A layer keeps, for each run of its characters, the span
+of the layer around it that it came from, so that finds in any layer point into
+the document.
 """
 
 from __future__ import annotations
@@ -12,7 +13,10 @@ import base64
 import binascii
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from operator import itemgetter
+from typing import NamedTuple
 from urllib.parse import unquote_to_bytes
 
 import pyarrow as pa
@@ -28,12 +32,26 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 NAMES = re.compile(r"password|passwd|secret|token|api_?key", re.I | re.A)
 
-ESCAPED = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
-TOKEN = re.compile(r"\S+")
+# What was escaped eight times or more is undone at once: "%252525..." would else make a layer for each "25".
+DEEP = r"%(?:25){8,}|\\(?:u005[Cc]){8,}|\\(?:x5[Cc]){8,}"
+ESCAPED = re.compile(DEEP + r"|(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 LAYER_BYTES = 64_000_000  # a compressed layer that grows beyond this is counted as unread
 
-Layer = tuple[str, list[int] | None, list[int] | None]  # text, and start and end in the document for each character
+
+class Layer(NamedTuple):
+    text: str
+    outer: Layer | None  # the layer that this one was unwrapped from
+    runs: list[tuple[int, int, int, bool]]  # where each run starts here, its start and end outside, and whether it reads the same there
+
+    def place(self, start: int, end: int) -> tuple[int, int]:
+        """Start and end in the document of a span that isn't empty."""
+        layer = self
+        while layer.outer:
+            a, b = (layer.runs[bisect_right(layer.runs, i, key=itemgetter(0)) - 1] for i in (start, end - 1))
+            start, end = a[1] + (start - a[0]) * a[3], b[1] + end - b[0] if b[3] else b[2]
+            layer = layer.outer
+        return start, end
 
 
 def scan(text: str) -> Iterator[tuple[str, int, int]]:
@@ -45,6 +63,8 @@ def scan(text: str) -> Iterator[tuple[str, int, int]]:
 
 
 def unescaped(run: str) -> str:
+    if re.fullmatch(DEEP, run):
+        return run[0]
     if run[0] == "%":
         return unquote_to_bytes(run).decode("utf-8", "replace")
     if run[1] == "x":
@@ -68,45 +88,44 @@ def unpacked(token: str) -> str | None:
     return text if all(c.isprintable() or c in "\r\n\t" for c in text) else None
 
 
+def without_escapes(layer: Layer) -> Layer | None:
+    """The whole layer with its escapes undone once, so that names and values around them stay together."""
+    text, pieces, runs, at, size = layer.text, [], [], 0, 0
+    for m in ESCAPED.finditer(text):
+        for piece, start, end, same in ((text[at : m.start()], at, m.start(), True), (unescaped(m[0]), *m.span(), False)):
+            if piece:
+                pieces.append(piece)
+                runs.append((size, start, end, same))
+                size += len(piece)
+        at = m.end()
+    return Layer("".join(pieces) + text[at:], layer, [*runs, (size, at, len(text), True)]) if at else None
+
+
 def inner(layer: Layer, unread: Callable[[], None]) -> Iterator[Layer]:
     """The layers directly inside ``layer``."""
-    text, starts, ends = layer
-    first = lambda i: starts[i] if starts else i
-    last = lambda i: ends[i - 1] if ends else i
-    if ESCAPED.search(text):
-        for token in TOKEN.finditer(text):
-            pieces, froms, tos, at = [], [], [], token.start()
-            for m in ESCAPED.finditer(text, token.start(), token.end()):
-                plain = unescaped(m[0])
-                pieces += [text[at : m.start()], plain]
-                froms += [first(i) for i in range(at, m.start())] + [first(m.start())] * len(plain)
-                tos += [last(i + 1) for i in range(at, m.start())] + [last(m.end())] * len(plain)
-                at = m.end()
-            if pieces:
-                rest = range(at, token.end())
-                yield "".join(pieces) + text[at : token.end()], froms + [first(i) for i in rest], tos + [last(i + 1) for i in rest]
-    for m in BASE64.finditer(text):
+    if plain := without_escapes(layer):
+        yield plain
+    for m in BASE64.finditer(layer.text):
         try:
-            plain = unpacked(m[0])
+            text = unpacked(m[0])
         except OverflowError:
             unread()
             continue
-        if plain:
-            yield plain, [first(m.start())] * len(plain), [last(m.end())] * len(plain)
+        if text:
+            yield Layer(text, layer, [(0, *m.span(), False)])
 
 
 def secrets(text: str) -> tuple[list, list, int]:
     """Spans found in the text itself, all spans, and the number of layers too large to read."""
     base, every, seen, missed = list(scan(text)), set(), set(), []
-    work: list[Layer] = [(text, None, None)]
+    work = [Layer(text, None, [])]
     while work:
-        layer = work.pop()
-        for plain, starts, ends in inner(layer, lambda: missed.append(1)):
-            place = (plain, starts[0], ends[-1])  # the same text elsewhere has spans of its own
+        for layer in inner(work.pop(), lambda: missed.append(1)):
+            place = (layer.text, *layer.place(0, len(layer.text)))  # the same text elsewhere has spans of its own
             if place not in seen:
                 seen.add(place)
-                every |= {(kind, starts[a], ends[b - 1]) for kind, a, b in scan(plain)}
-                work.append((plain, starts, ends))
+                every |= {(kind, *layer.place(a, b)) for kind, a, b in scan(layer.text)}
+                work.append(layer)
     return base, base + sorted(every - set(base)), len(missed)
 
 
