@@ -52,8 +52,8 @@ def joined_spans(spans: Column, kinds: tuple[str, ...]) -> Column:
     return F.array_join(F.transform(F.array_sort(keyed), text), ",")
 
 
-def span_summary(rows: DataFrame, base: tuple[str, ...], kinds: tuple[str, ...]) -> DataFrame:
-    """(doc_id, n_<kind> for each base kind, base_sha256, spans) of rows with ``spans`` and ``base_spans``."""
+def span_summary(rows: DataFrame, base: tuple[str, ...], kinds: tuple[str, ...], *more: str) -> DataFrame:
+    """(doc_id, n_<kind> for each base kind, base_sha256, spans, and the columns ``more``) of rows with ``spans`` and ``base_spans``."""
     count = lambda k: F.size(F.filter("base_spans", lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}")
     digest = F.sha2(joined_spans(F.col("base_spans"), kinds), 256).alias("base_sha256")
-    return rows.select("doc_id", *[count(k) for k in base], digest, joined_spans(F.col("spans"), kinds).alias("spans"))
+    return rows.select("doc_id", *[count(k) for k in base], digest, joined_spans(F.col("spans"), kinds).alias("spans"), *more)

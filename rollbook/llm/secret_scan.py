@@ -14,12 +14,15 @@ import binascii
 import re
 import zlib
 from bisect import bisect_right
+from codecs import getincrementaldecoder
 from collections.abc import Callable, Iterator
+from itertools import chain
 from operator import itemgetter
 from typing import NamedTuple
 from urllib.parse import unquote_to_bytes
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +39,12 @@ NAMES = re.compile(r"password|passwd|secret|token|api_?key", re.I | re.A)
 DEEP = r"%(?:25){8,}|\\(?:u005[Cc]){8,}|\\(?:x5[Cc]){8,}"
 ESCAPED = re.compile(DEEP + r"|(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
-LAYER_BYTES = 64_000_000  # a compressed layer that grows beyond this is counted as unread
+BREAKS = dict.fromkeys(map(ord, "\r\n\t"))
+CHUNK_BYTES = 1_000_000
+LAYER_CHARS = 64_000_000  # a longer compressed layer is scanned in parts that overlap
+OVERLAP = 16_000_000
+TOTAL_BYTES = 2_000_000_000  # data made to grow without end is given up here, or when compressed more often than DEPTH
+DEPTH = 50
 
 
 class Layer(NamedTuple):
@@ -72,20 +80,69 @@ def unescaped(run: str) -> str:
     return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "replace")
 
 
-def unpacked(token: str) -> str | None:
-    """Text behind a base64 token, decompressed where it is compressed; None if it holds no text."""
+def inflated(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    """The content of compressed ``chunks``, all streams that follow each other; it ends where the data is damaged."""
+    unzip = zlib.decompressobj(47)
+    for data in chunks:
+        while data:
+            try:
+                plain = unzip.decompress(data, CHUNK_BYTES)
+            except zlib.error:
+                return
+            if plain:
+                yield plain
+            data = unzip.unconsumed_tail
+            if unzip.eof:
+                data, unzip = unzip.unused_data, zlib.decompressobj(47)
+    if plain := unzip.flush():
+        yield plain
+
+
+def content(chunks: Iterator[bytes], depth: int = 0) -> Iterator[bytes]:
+    """``chunks``, decompressed as often as they are compressed; an OverflowError if that doesn't end."""
+    head = next(chunks, b"")
+    if head[:2] == b"\x1f\x8b" or head[:1] == b"\x78":
+        if depth == DEPTH:
+            raise OverflowError
+        try:
+            zlib.decompressobj(47).decompress(head, CHUNK_BYTES)
+        except zlib.error:
+            pass  # text can start with an x too
+        else:
+            yield from content(inflated(chain([head], chunks)), depth + 1)
+            return
+    yield head
+    yield from chunks
+
+
+def unpacked(token: str, unread: Callable[[], None]) -> Iterator[str]:
+    """Text behind a base64 token, decompressed where it is compressed: none, one, or overlapping parts of a large one."""
     token = token.rstrip("=").replace("-", "+").replace("_", "/")
     try:
         data = base64.b64decode(token + "=" * (-len(token) % 4))
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-            unzip = zlib.decompressobj(47)
-            data = unzip.decompress(data, LAYER_BYTES)
-            if unzip.unconsumed_tail:
+    except binascii.Error:
+        return
+    text, total, decoder = "", 0, getincrementaldecoder("utf-8")()
+    try:
+        for chunk in content(iter([data])):
+            plain = decoder.decode(chunk)
+            if not plain.translate(BREAKS).isprintable():
+                return
+            text, total = text + plain, total + len(chunk)
+            if len(text) > LAYER_CHARS:
+                yield text
+                text = text[-OVERLAP:]
+            if total > TOTAL_BYTES:
                 raise OverflowError
-        text = data.decode("utf-8")
-    except (binascii.Error, zlib.error, UnicodeDecodeError):
-        return None
-    return text if all(c.isprintable() or c in "\r\n\t" for c in text) else None
+        if decoder.getstate()[0]:
+            return  # it ends inside a character
+        if total > LAYER_CHARS:
+            unread()
+    except UnicodeDecodeError:
+        return
+    except OverflowError:
+        unread()
+    yield text
 
 
 def without_escapes(layer: Layer) -> Layer | None:
@@ -103,29 +160,27 @@ def without_escapes(layer: Layer) -> Layer | None:
 
 def inner(layer: Layer, unread: Callable[[], None]) -> Iterator[Layer]:
     """The layers directly inside ``layer``."""
-    if plain := without_escapes(layer):
+    if ("%" in layer.text or "\\" in layer.text) and (plain := without_escapes(layer)):
         yield plain
     for m in BASE64.finditer(layer.text):
-        try:
-            text = unpacked(m[0])
-        except OverflowError:
-            unread()
-            continue
-        if text:
+        for text in filter(None, unpacked(m[0], unread)):
             yield Layer(text, layer, [(0, *m.span(), False)])
 
 
 def secrets(text: str) -> tuple[list, list, int]:
-    """Spans found in the text itself, all spans, and the number of layers too large to read."""
+    """Spans found in the text itself, all spans, and the number of layers too large to read at once."""
     base, every, seen, missed = list(scan(text)), set(), set(), []
-    work = [Layer(text, None, [])]
+    unread = lambda: missed.append(1)
+    work = [inner(Layer(text, None, []), unread)]
     while work:
-        for layer in inner(work.pop(), lambda: missed.append(1)):
-            place = (layer.text, *layer.place(0, len(layer.text)))  # the same text elsewhere has spans of its own
-            if place not in seen:
-                seen.add(place)
-                every |= {(kind, *layer.place(a, b)) for kind, a, b in scan(layer.text)}
-                work.append(layer)
+        if (layer := next(work[-1], None)) is None:
+            work.pop()
+            continue
+        place = (xxhash.xxh3_128_digest(layer.text), *layer.place(0, len(layer.text)))  # the same text elsewhere has spans of its own
+        if place not in seen:
+            seen.add(place)
+            every |= {(kind, *layer.place(a, b)) for kind, a, b in scan(layer.text)}
+            work.append(inner(layer, unread))
     return base, base + sorted(every - set(base)), len(missed)
 
 
@@ -147,7 +202,8 @@ def secret_spans(docs: DataFrame) -> DataFrame:
 
     ``base_spans`` lie open in the text; ``spans`` adds those in encoded
     layers, which cover the encoded characters. ``unread_layers`` counts
-    compressed layers over 64 MB. Null and empty texts have no spans, repeated
+    compressed layers over 64 million bytes, of which something can stay
+    unread: they are scanned in overlapping parts, up to 2 billion bytes. Null and empty texts have no spans, repeated
     rows get a result each, and an empty table gives an empty one.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -156,5 +212,5 @@ def secret_spans(docs: DataFrame) -> DataFrame:
 
 
 def documents_with_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Secrets in all documents: counts, a digest of those in the open, and all spans."""
-    return span_summary(secret_spans(read(spark, tables_dir, "documents")), KINDS, KINDS)
+    """Secrets in all documents: counts, a digest of those in the open, all spans, and the number of layers not surely read."""
+    return span_summary(secret_spans(read(spark, tables_dir, "documents")), KINDS, KINDS, "unread_layers")
