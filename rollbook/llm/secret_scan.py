@@ -39,6 +39,7 @@ NAMES = re.compile(r"password|passwd|secret|token|api_?key", re.I | re.A)
 DEEP = r"%(?:25){8,}|\\(?:u005[Cc]){8,}|\\(?:x5[Cc]){8,}"
 ESCAPED = re.compile(DEEP + r"|(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+NEXT_LINE = re.compile(r"\r?\n[\x20\t]*([A-Za-z0-9+/_-]+={0,2})(?=[\x20\t]*(?:\r?\n|\Z))")
 BREAKS = dict.fromkeys(map(ord, "\r\n\t"))
 CHUNK_BYTES = 1_000_000
 LAYER_CHARS = 64_000_000  # a longer compressed layer is scanned in parts that overlap
@@ -115,6 +116,20 @@ def content(chunks: Iterator[bytes], depth: int = 0) -> Iterator[bytes]:
     yield from chunks
 
 
+def wrapped(text: str, first: re.Match) -> list[tuple[int, int]]:
+    """Start and end of each line of the base64 block that begins with the token ``first``: full lines, then a last one."""
+    lines, width = [first.span()], len(first[0])
+    while text[lines[-1][1] - 1] != "=" and (m := NEXT_LINE.match(text, lines[-1][1])):
+        size = len(m[1])
+        if size > width and len(lines) > 1:
+            break  # only the first line can be shorter than the next, where other text stands before it
+        lines.append(m.span(1))
+        if size < width:
+            break
+        width = size
+    return lines
+
+
 def unpacked(token: str, unread: Callable[[], None]) -> Iterator[str]:
     """Text behind a base64 token, decompressed where it is compressed: none, one, or overlapping parts of a large one."""
     token = token.rstrip("=").replace("-", "+").replace("_", "/")
@@ -158,11 +173,35 @@ def without_escapes(layer: Layer) -> Layer | None:
     return Layer("".join(pieces) + text[at:], layer, [*runs, (size, at, len(text), True)]) if at else None
 
 
+def joined(layer: Layer, lines: list[tuple[int, int]], unread: Callable[[], None]) -> Iterator[Layer]:
+    """The layers behind a base64 block; its first or last line can be a word that only stands next to it."""
+    for block in (lines, lines[:-1], lines[1:], lines[1:-1]):
+        token, found = "".join(layer.text[a:b] for a, b in block), False
+        for text in filter(None, unpacked(token, unread)):
+            found, runs = True, [(0, block[0][0], block[-1][1], False)]
+            plain = text.encode()
+            if base64.b64encode(plain).rstrip(b"=") == token.rstrip("=").encode() and all((b - a) % 4 == 0 for a, b in block[:-1]):
+                runs, size, at, decoder = [], 0, 0, getincrementaldecoder("utf-8")()
+                for a, b in block:  # a find lies in the lines that hold it
+                    runs.append((size, a, b, False))
+                    size, at = size + len(decoder.decode(plain[at : at + (b - a) // 4 * 3])), at + (b - a) // 4 * 3
+            # Tokens listed one below the other can each hold a whole secret, which then covers its line.
+            kinds = {kind for kind, *_ in scan(text)}
+            if not kinds or any(kinds - {kind for t in unpacked(layer.text[a:b], unread) for kind, *_ in scan(t)} for a, b in block):
+                yield Layer(text, layer, runs)
+        if found:
+            return
+
+
 def inner(layer: Layer, unread: Callable[[], None]) -> Iterator[Layer]:
     """The layers directly inside ``layer``."""
     if ("%" in layer.text or "\\" in layer.text) and (plain := without_escapes(layer)):
         yield plain
+    done = 0
     for m in BASE64.finditer(layer.text):
+        if m.start() >= done and len(lines := wrapped(layer.text, m)) > 1:
+            yield from joined(layer, lines, unread)
+            done = lines[-1][0]
         for text in filter(None, unpacked(m[0], unread)):
             yield Layer(text, layer, [(0, *m.span(), False)])
 
