@@ -19,7 +19,9 @@ are linked, and linked documents form groups.
 
 Nodes that a token hardly divides consist of near copies. They are dealt at
 random to tasks that all hold the same first document, differently in each
-tree, so nothing is dropped and no task grows with the group.
+tree, so no task grows with the group. Documents that are then still apart from
+most of their node are compared with all of it, in blocks over many tasks, so
+that no link is lost by the dealing.
 """
 
 from __future__ import annotations
@@ -112,6 +114,31 @@ def grouped_links(compare: Callable[[pa.StructArray], Callable[[int, np.ndarray]
     return run
 
 
+def crossing_links(compare: Callable[[pa.StructArray], Callable[[int, np.ndarray], np.ndarray]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For rows that hold a block's ``members``: links from those that are ``apart`` to the others, one for each component they join."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks, pairs = batch.column("members"), []
+            for k in range(len(blocks)):
+                members = blocks[k].values
+                ids, of = members.field("doc_id").to_numpy(), members.field("component").to_numpy().copy()
+                apart = members.field("apart").to_numpy(zero_copy_only=False)
+                if apart.all() or not apart.any():
+                    continue
+                similar, others = compare(members), np.flatnonzero(~apart)
+                for p in np.flatnonzero(apart).tolist():
+                    left = others[of[others] != of[p]]
+                    for x in left[similar(p, left)].tolist() if len(left) else ():
+                        if of[x] != of[p]:
+                            pairs.append((ids[p], ids[x]))
+                            of[of == of[x]] = of[p]
+            both = np.array(pairs, np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["u", "v"])
+
+    return run
+
+
 def by_sketch(similarity: float) -> Callable:
     equal = COORDINATES * (similarity - SLACK)
 
@@ -143,6 +170,22 @@ def by_shingles(width: int, percent: int) -> Callable:
     return compare
 
 
+def by_both(similarity: float, width: int, percent: int) -> Callable:
+    """By shingles, for those whose sketches are similar."""
+
+    def compare(members: pa.StructArray) -> Callable[[int, np.ndarray], np.ndarray]:
+        likely, sure = by_sketch(similarity)(members), by_shingles(width, percent)(members)
+
+        def similar(p: int, others: np.ndarray) -> np.ndarray:
+            out = likely(p, others)
+            out[out] = sure(p, others[out])
+            return out
+
+        return similar
+
+    return compare
+
+
 def fits() -> Column:
     """Whether a node or group can be compared in one task; two documents always can."""
     return ((F.col("docs") <= NODE_DOCS) & (F.col("shingles") <= NODE_SHINGLES)) | (F.col("docs") == 2)
@@ -160,11 +203,60 @@ def dealt(large: DataFrame) -> DataFrame:
     return large.select("node", "doc_id", part.alias("part")).select(F.xxhash64("node", "part").alias("node"), "doc_id")
 
 
-def leaves(sets: DataFrame) -> DataFrame:
-    """(node, doc_id): the small nodes of all trees, each with two documents or more."""
+def blocks(groups: DataFrame, found: DataFrame, degrees: DataFrame | None) -> DataFrame:
+    """(block, doc_id, component, apart): documents that are apart from most of their group, beside all documents of the group.
+
+    With ``degrees``, only the document with most links counts as apart.
+    """
+    placed = groups.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    if degrees is not None:
+        placed = placed.join(degrees, "doc_id", "left")
+    placed = stored(placed, "placed")
+    parts = placed.groupBy("part", "component").agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles"))
+    sums = [F.sum("docs").alias("docs"), F.sum("shingles").alias("shingles"), F.max_by(F.struct("component", "docs", "shingles"), "docs").alias("most")]
+    sizes = parts.groupBy("part").agg(*sums).where("docs > most.docs")
+    if degrees is not None:
+        sizes = sizes.join(placed.groupBy("part").agg(F.max_by("doc_id", "degree").alias("hub")), "part")
+    sized = placed.join(stored(sizes, "group-sizes"), "part")
+    tasks = lambda docs, shingles: F.greatest(F.ceil(2 * docs / NODE_DOCS), F.ceil(2 * shingles / NODE_SHINGLES))
+    columns, rows = tasks(F.col("docs"), F.col("shingles")), tasks(F.col("docs") - F.col("most.docs"), F.col("shingles") - F.col("most.shingles"))
+    apart = F.col("component") != F.col("most.component")
+    if degrees is not None:
+        rows, apart = F.lit(1).cast("long"), F.col("doc_id") == F.col("hub")
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
+    one = lambda n: F.pmod(F.xxhash64("doc_id"), n)
+    keep = ["part", "doc_id", "component"]
+    these = sized.where(apart).select(*keep, F.lit(True).alias("apart"), one(rows).alias("row"), every(columns).alias("column"))
+    those = sized.select(*keep, F.lit(False).alias("apart"), every(rows).alias("row"), one(columns).alias("column"))
+    return these.union(those).select(F.xxhash64("part", "row", "column").alias("block"), "doc_id", "component", "apart")
+
+
+def joined_components(links: DataFrame, groups: DataFrame, content: DataFrame, compare: Callable) -> DataFrame:
+    """Components of ``links``, after every component has met all of each group (part, doc_id, n_shingles) that it has documents in.
+
+    ``content`` has what ``compare`` needs of each ``doc_id``. The document
+    with most links goes first: it often joins all that is apart, such as
+    copies that are similar to their original only.
+    """
+    links = stored(links, "links")
+    found = components(links)
+    if groups.isEmpty():
+        return found
+    for degrees in (links.groupBy(F.col("u").alias("doc_id")).agg(F.count("*").alias("degree")), None):
+        members = content.join(blocks(groups, found, degrees).hint("shuffle_hash"), "doc_id")
+        members = members.groupBy("block").agg(F.collect_list(F.struct("component", "apart", *content.columns)).alias("members"))
+        more = stored(members.select("members").mapInArrow(crossing_links(compare), LINKS), "crossing-links")
+        if not more.isEmpty():
+            found = components(found.select(F.col("node").alias("u"), F.col("component").alias("v")).union(more))
+    return found
+
+
+def leaves(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(node, doc_id): the small nodes of all trees, each with two documents or more; and (part, doc_id, n_shingles): the nodes that were dealt out."""
     first = [F.struct(F.lit(t).alias("tree"), F.xxhash64(F.lit(t), token(F.lit(t), 0)).alias("node")) for t in range(TREES)]
     nodes = sets.select("doc_id", "n_shingles", F.explode(F.array(*first)).alias("at")).select("doc_id", "n_shingles", "at.*")
     nodes, done = nodes.withColumn("parent_docs", F.lit(None).cast("long")), None
+    divided = sets.select(F.lit(0).cast("long").alias("part"), "doc_id", "n_shingles").limit(0)
     for level in range(1, LEVELS + 1):
         sizes = nodes.groupBy("node").agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles"), F.min("doc_id").alias("first"))
         placed = stored(nodes.join(sizes.where("docs > 1"), "node"), "nodes")
@@ -172,17 +264,18 @@ def leaves(sets: DataFrame) -> DataFrame:
         done = small if done is None else done.union(small)
         large = placed.where(~fits())
         if large.isEmpty():
-            return done
+            return done, divided
         # A token that most of the parent's documents share tells near copies: more tokens wouldn't divide them either.
         copies = F.lit(level == LEVELS) | F.coalesce(F.col("docs") >= UNDIVIDED * F.col("parent_docs"), F.lit(False))
         done = done.union(dealt(large.where(copies)))
+        divided = divided.union(large.where(copies).select("node", "doc_id", "n_shingles"))
         if level < LEVELS:
             own, other = token(F.col("tree"), level), token((F.col("tree") + 1) % TREES, level)
             branch = F.when(F.pmod("node", F.lit(4)) == 0, F.array(F.xxhash64("node", F.lit(0), own), F.xxhash64("node", F.lit(1), other)))
             again = large.where(~copies).select("doc_id", "n_shingles", "tree", "node", F.col("docs").alias("parent_docs"))
             nodes = again.join(sets.select("doc_id", "tokens"), "doc_id").select(
                 "doc_id", "n_shingles", "tree", F.explode(branch.otherwise(F.array(F.xxhash64("node", F.lit(0), own)))).alias("node"), "parent_docs")
-    return done
+    return done, divided
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -202,11 +295,12 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     one = [F.first(c).alias(c) for c in ("n_shingles", "tokens", "sketch")]
     sets = stored(sketches.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), *one), "sets")
 
-    nodes = leaves(sets)
+    nodes, large = leaves(sets)
     sketched = nodes.join(sets.select("doc_id", "sketch"), "doc_id").groupBy("node").agg(F.collect_list(F.struct("doc_id", "sketch")).alias("members"))
-    maybe = components(sketched.select("members").mapInArrow(grouped_links(by_sketch(percent / 100)), LINKS))
+    links = sketched.select("members").mapInArrow(grouped_links(by_sketch(percent / 100)), LINKS)
+    maybe = joined_components(links, large, sets.select("doc_id", "sketch"), by_sketch(percent / 100))
 
-    # A likely group goes to one task, or stays divided as in the trees where it is too large.
+    # A likely group goes to one task, or is first divided as in the trees where it is too large.
     likely = stored(maybe.select(F.col("node").alias("doc_id"), F.col("component").alias("likely")).join(sets.select("doc_id", "n_shingles"), "doc_id"), "likely")
     sizes = likely.groupBy("likely").agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles"))
     sized = likely.join(sizes, "likely")
@@ -216,7 +310,10 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         texts.join(whole.union(divided).hint("shuffle_hash"), "doc_id")
         .groupBy("part").agg(F.collect_list(F.struct("doc_id", "text")).alias("members"))
     )
-    groups = components(compared.select("members").mapInArrow(grouped_links(by_shingles(width, percent)), LINKS))
+    links = compared.select("members").mapInArrow(grouped_links(by_shingles(width, percent)), LINKS)
+    large = sized.where(~fits()).select(F.col("likely").alias("part"), "doc_id", "n_shingles")
+    content = texts.join(sets.select("doc_id", "sketch").hint("shuffle_hash"), "doc_id")
+    groups = joined_components(links, large, content, by_both(percent / 100, width, percent))
 
     of_set = sets.select("set_key", F.col("doc_id").alias("same")).join(groups.withColumnRenamed("node", "same"), "same", "left")
     of_set = of_set.select("set_key", F.coalesce("component", "same").alias("group"))

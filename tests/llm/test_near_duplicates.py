@@ -77,6 +77,20 @@ def test_divided_groups_match_all_pairs(spark, monkeypatch):
     assert same >= 0.98 * len(rows)
 
 
+def test_copies_that_only_their_original_links(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "NODE_DOCS", 40)
+    rng, base = random.Random(5), [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(400):
+        text = list(base)
+        for k in rng.sample(range(0, 150, 5), 0 if i == 200 else 4):
+            text[k] = f"x{i}y{k}"
+        rows.append((i, " ".join(text)))
+    want = expected(rows, 4, 80)
+    assert sum(kept for *_, kept in want) == 1
+    assert groups(spark, rows) == want
+
+
 def test_families_around_the_threshold(spark):
     rows = made_up()
     assert groups(spark, rows) == expected(rows, 4, 80)
