@@ -1,16 +1,12 @@
 """Streaming versions of the ordered change jobs: assessment update requests
 and upload files applied as they arrive.
 
-Each batch writes what it changes under its batch id: the winning update per
-key (with the order that decides between batches), the rows it appends, and
-its outcome reports. The current table is the stored base with every batch's
-changes folded in, which :func:`final_table` and :func:`final_upload_table`
-compute with one aggregate and one join. Every ``table_every`` batches that
-table is written out whole, for readers that want plain Parquet
-(:func:`written_table`); a large table with frequent batches wants a larger
-number there. A batch replayed after a stop overwrites its own
-folders, so a restart from the checkpoint applies nothing twice, whatever the
-batch sizes.
+The table is kept current by parts (:mod:`rollbook.streaming.keyed`): a batch
+rewrites only the parts whose keys it changes, and disk use doesn't grow with
+the number of batches. Every row remembers which change gave it its values, so
+an earlier change that arrives later is ignored. Reports are written under the
+batch's number. A batch that runs again after a stop overwrites its own output,
+so a restart from the checkpoint applies nothing twice, whatever the batch sizes.
 """
 
 from __future__ import annotations
@@ -19,119 +15,94 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rollbook.operators.changes import last_per_key, replace_values
+from rollbook.operators.joins import sized
 from rollbook.plans.requests import update_records_with_status
 from rollbook.plans.uploads import upload_changes
 from rollbook.session import checkpoint_dir, scratch_path
 from rollbook.sources.requests import update_values
-from rollbook.sources.tables import INPUT_COLUMNS, read_records, read_written, table_path
+from rollbook.sources.tables import INPUT_COLUMNS, read_records
 from rollbook.specs import ASSESSMENT, TableSpec
+from rollbook.streaming.feed import file_glob
+from rollbook.streaming.keyed import PARTS, KeyedTable
 
+# The place of a change in the order of all changes: request and record, or file and row.
+ORDER = {"change_no": "bigint", "record_no": "int"}
 
-def _glob(tables_dir: str, name: str) -> str:
-    p = table_path(tables_dir, name)
-    return p[:-1] + "[" + p[-1] + "]"
 
+def current(spark: SparkSession, out_dir: str, spec: TableSpec, parts: int = PARTS) -> KeyedTable:
+    order = ", ".join(f"{c} {t}" for c, t in ORDER.items())
+    return KeyedTable(spark, f"{out_dir}/table", f"{spec.ddl}, {order}", (spec.key,), parts)
 
-def read_batches(spark: SparkSession, folder: str, schema: str, below: int | None = None) -> DataFrame:
-    """Everything written under ``folder/batch_id=<n>`` (for n below ``below``); no rows before the first batch."""
-    df = read_written(spark, folder, schema + ", batch_id bigint")
-    if below is not None:
-        df = df.where(F.col("batch_id") < below)
-    return df.drop("batch_id")
 
+def unchanged(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rows that no change has touched yet."""
+    return rows.select(*spec.names, *[F.lit(None).cast(t).alias(c) for c, t in ORDER.items()])
 
-def write_table(table: DataFrame, out_dir: str, batch_id: int, every: int) -> None:
-    """Write the table as of this batch under ``table/``, after every ``every``-th batch."""
-    if (batch_id + 1) % every == 0:
-        table.write.mode("overwrite").parquet(f"{out_dir}/table/batch_id={batch_id}")
 
+def apply_changes(table: KeyedTable, spec: TableSpec, changes: DataFrame, inserted: DataFrame | None, batch_id: int) -> None:
+    """Give rows the values of the last of ``changes`` (the spec's columns and the order) for their key, and add ``inserted``."""
+    values = F.struct(*spec.value_names, *ORDER)
+    last = changes.where(F.col(spec.key).isNotNull()).groupBy(F.col(spec.key).alias("_k")).agg(F.max_by(values, F.struct(*ORDER)).alias("_new"))
+    last = sized(last)
+    touched = last.select(F.col("_k").alias(spec.key))
+    if inserted is not None:
+        inserted = inserted.checkpoint()
+        touched = touched.union(inserted.select(spec.key))
+    parts = table.parts_of(touched)
+    rows = table.read(batch_id, parts)
+    joined = rows.join(last, rows[spec.key] == last["_k"], "left")
+    old, new = F.struct(*ORDER), F.struct(*[F.col(f"_new.{c}") for c in ORDER])
+    newer = F.col("_k").isNotNull() & (F.col("change_no").isNull() | (new > old))
+    rows = joined.select(spec.key, *[F.when(newer, F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) for c in [*spec.value_names, *ORDER]]).select(*rows.columns)
+    table.write(rows if inserted is None else rows.unionByName(unchanged(inserted, spec)), batch_id, parts)
 
-def written_table(spark: SparkSession, out_dir: str, spec: TableSpec) -> DataFrame:
-    """The newest table that a stream has written out; no rows before the first one."""
-    df = read_written(spark, f"{out_dir}/table", spec.ddl + ", batch_id bigint")
-    newest = df.agg(F.max("batch_id")).first()[0]
-    return df.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
 
+def written_table(spark: SparkSession, out_dir: str, spec: TableSpec, parts: int = PARTS) -> DataFrame:
+    """The table as the stream's last batch left it."""
+    return current(spark, out_dir, spec, parts).read().select(*spec.names)
 
-def _order_schema(spec: TableSpec, order: str) -> str:
-    return spec.ddl + ", " + order
 
-
-UPDATE_ORDER = "request_id bigint, item_no int"
-UPLOAD_ORDER = "file_id bigint, row_no int"
-
-
-def start_update_stream(requests: DataFrame, base: DataFrame, out_dir: str, checkpoint: str, spec: TableSpec = ASSESSMENT, table_every: int = 1) -> StreamingQuery:
+def start_update_stream(requests: DataFrame, base: DataFrame, out_dir: str, checkpoint: str, spec: TableSpec = ASSESSMENT, parts: int = PARTS) -> StreamingQuery:
     """Apply update requests for ``spec`` as they arrive, the last record per key winning.
 
-    Per batch: ``updates/`` holds the batch's winning record per key with its
-    (request_id, item_no); ``rejected/`` the rejected requests. Keeping the
-    greater order across batches makes the result independent of how requests
-    are split into batches.
+    Rejected requests are listed under ``rejected/batch_id=<n>``.
     """
-    spark = base.sparkSession
+    table = current(base.sparkSession, out_dir, spec, parts)
+    table.start(unchanged(base, spec))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        checkpoint_dir(base.sparkSession)
         recs, per_req = update_records_with_status(batch, spec)
+        per_req = per_req.checkpoint()
         valid = recs.join(per_req.where("valid").select("request_id"), "request_id", "left_semi")
-        fresh = valid.select(*update_values(spec), "request_id", "item_no")
-        batch_updates = (
-            fresh.where(F.col(spec.key).isNotNull())
-            .groupBy(F.col(spec.key).alias("_k"))
-            .agg(F.max_by(F.struct(*fresh.columns), F.struct("request_id", "item_no")).alias("_s"))
-            .select(*[F.col(f"_s.{c}").alias(c) for c in fresh.columns])
-        )
-        batch_updates.write.mode("overwrite").parquet(f"{out_dir}/updates/batch_id={batch_id}")
+        changes = valid.select(*update_values(spec), F.col("request_id").alias("change_no"), F.col("item_no").alias("record_no"))
+        apply_changes(table, spec, changes, None, batch_id)
         per_req.where(~F.col("valid")).select("request_id").write.mode("overwrite").parquet(f"{out_dir}/rejected/batch_id={batch_id}")
-        write_table(final_table(spark, out_dir, spec, base, batch_id + 1), out_dir, batch_id, table_every)
 
     src = requests.where((F.col("route") == "update") & (F.col("target_table") == spec.name))
     return src.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
-def final_table(spark: SparkSession, out_dir: str, spec: TableSpec, base: DataFrame, below: int | None = None) -> DataFrame:
-    """The stored base with the updates of every batch (or those below ``below``) folded in; the last record per key wins."""
-    history = read_batches(spark, f"{out_dir}/updates", _order_schema(spec, UPDATE_ORDER), below)
-    return replace_values(base, last_per_key(history, spec, ["request_id", "item_no"]), spec)
-
-
-def start_upload_stream(uploads: DataFrame, base: DataFrame, out_dir: str, checkpoint: str, spec: TableSpec = ASSESSMENT, table_every: int = 1) -> StreamingQuery:
-    """Merge upload files for ``spec`` as they land, in file_id order.
-
-    Per batch, presence of a key is checked against the base and the rows
-    earlier batches appended; the batch writes its per-key updates
-    (``updates/``), appended rows (``inserted/``) and per-file outcomes
-    (``outcomes/``).
-    """
-    spark = base.sparkSession
+def start_upload_stream(uploads: DataFrame, base: DataFrame, out_dir: str, checkpoint: str, spec: TableSpec = ASSESSMENT, parts: int = PARTS) -> StreamingQuery:
+    """Merge upload files for ``spec`` as they land, in file_id order; ``outcomes/batch_id=<n>`` tells what became of each file."""
+    table = current(base.sparkSession, out_dir, spec, parts)
+    table.start(unchanged(base, spec))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        checkpoint_dir(spark)
-        earlier = read_batches(spark, f"{out_dir}/inserted", spec.ddl, below=batch_id)
-        present = base.select(spec.key).unionByName(earlier.select(spec.key))
-        ch = upload_changes(present, batch, spec)
-        ch.updates.write.mode("overwrite").parquet(f"{out_dir}/updates/batch_id={batch_id}")
-        ch.inserted.write.mode("overwrite").parquet(f"{out_dir}/inserted/batch_id={batch_id}")
+        checkpoint_dir(base.sparkSession)
+        ch = upload_changes(table.read(batch_id), batch, spec)
         ch.outcomes.write.mode("overwrite").parquet(f"{out_dir}/outcomes/batch_id={batch_id}")
-        write_table(final_upload_table(spark, out_dir, spec, base, batch_id + 1), out_dir, batch_id, table_every)
+        changes = ch.updates.withColumnsRenamed({"file_id": "change_no", "row_no": "record_no"})
+        apply_changes(table, spec, changes, ch.inserted, batch_id)
 
     src = uploads.where(F.col("target_table") == spec.name)
     return src.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
-def final_upload_table(spark: SparkSession, out_dir: str, spec: TableSpec, base: DataFrame, below: int | None = None) -> DataFrame:
-    """The base plus appended rows, with the last update per key (in file order) applied to both."""
-    inserted = read_batches(spark, f"{out_dir}/inserted", spec.ddl, below)
-    rows = base.unionByName(inserted)
-    updates = read_batches(spark, f"{out_dir}/updates", _order_schema(spec, UPLOAD_ORDER), below)
-    return replace_values(rows, last_per_key(updates, spec, ["file_id", "row_no"]), spec)
-
-
 def stream_apply_assessment_updates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_path(spark, "assessment-updates")
     base = read_records(spark, tables_dir, ASSESSMENT)
-    reqs = spark.readStream.schema(INPUT_COLUMNS["api_requests"]).parquet(_glob(tables_dir, "api_requests"))
+    reqs = spark.readStream.schema(INPUT_COLUMNS["api_requests"]).parquet(file_glob(tables_dir, "api_requests"))
     start_update_stream(reqs, base, out, f"{out}/_checkpoint").awaitTermination()
     return written_table(spark, out, ASSESSMENT)
 
@@ -139,6 +110,6 @@ def stream_apply_assessment_updates_job(spark: SparkSession, tables_dir: str) ->
 def stream_ingest_uploads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_path(spark, "assessment-uploads")
     base = read_records(spark, tables_dir, ASSESSMENT)
-    ups = spark.readStream.schema(INPUT_COLUMNS["upload_files"]).parquet(_glob(tables_dir, "upload_files"))
+    ups = spark.readStream.schema(INPUT_COLUMNS["upload_files"]).parquet(file_glob(tables_dir, "upload_files"))
     start_upload_stream(ups, base, out, f"{out}/_checkpoint").awaitTermination()
     return written_table(spark, out, ASSESSMENT)

@@ -63,10 +63,9 @@ def test_update_stream_in_batches_equals_batch_job(spark, data_root):
 
     sc.start_update_stream(stream(), base, f"{d}/out", f"{d}/ck").awaitTermination()
     sc.start_update_stream(stream(), base, f"{d}/out", f"{d}/ck").awaitTermination()
-    got = collect(sc.final_table(spark, f"{d}/out", ASSESSMENT, base))
+    got = collect(sc.written_table(spark, f"{d}/out", ASSESSMENT))
     want = collect(rq.update_assessments_in_order_job(spark, tables_dir))
-    assert_same(got, want, "updates")
-    assert_same(collect(sc.written_table(spark, f"{d}/out", ASSESSMENT)), want, "table after the last batch")
+    assert_same(got, want, "table after the last batch")
 
 
 def test_upload_stream_in_batches_equals_batch_job(spark, data_root):
@@ -81,8 +80,7 @@ def test_upload_stream_in_batches_equals_batch_job(spark, data_root):
 
     sc.start_upload_stream(stream(), base, f"{d}/out", f"{d}/ck").awaitTermination()
     sc.start_upload_stream(stream(), base, f"{d}/out", f"{d}/ck").awaitTermination()
-    got = collect(sc.final_upload_table(spark, f"{d}/out", ASSESSMENT, base))
+    got = collect(sc.written_table(spark, f"{d}/out", ASSESSMENT))
     want = collect(up.ingest_uploads(base, read_input(spark, tables_dir, "upload_files"), ASSESSMENT).table)
-    assert_same(got, want, "uploads")
-    assert_same(collect(sc.written_table(spark, f"{d}/out", ASSESSMENT)), want, "table after the last batch")
+    assert_same(got, want, "table after the last batch")
     assert_same(want, brute.ingest(tables_dir, "assessment")[0], "uploads vs sequential")
