@@ -134,7 +134,7 @@ FROM pts GROUP BY student_id HAVING count(*) >= 2
 """
 
 
-def _student_names(students: DataFrame) -> DataFrame:
+def student_names(students: DataFrame) -> DataFrame:
     """One deterministic name per student key (the key may repeat in a bag)."""
     picked = F.min(F.struct(F.col("last_name"), F.col("first_name")))
     return (
@@ -178,7 +178,7 @@ def students_needing_attention(assessments: DataFrame, students: DataFrame) -> D
         .otherwise(F.lit("check the latest assessment"))
     )
     out = joined.withColumn("flags", flags).where(F.size("flags") > 0).withColumn("action", action)
-    return out.join(_student_names(students), "student_id", "left").select(
+    return out.join(student_names(students), "student_id", "left").select(
         "student_id", "first_name", "last_name", "assessments", "score_avg", "slope", "latest_date", "latest_score", "flags", "action"
     )
 
@@ -188,7 +188,7 @@ def student_report_lines(assessments: DataFrame, students: DataFrame, generated_
     stamp = generated_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     summary = student_score_summary(assessments)
     trend = student_score_trend(assessments).select("student_id", "slope")
-    names = _student_names(students)
+    names = student_names(students)
     j = summary.join(trend, "student_id", "left").join(names, "student_id", "left")
     name = F.trim(F.concat_ws(" ", F.coalesce("first_name", F.lit("")), F.coalesce("last_name", F.lit(""))))
     avg = F.when(F.col("score_avg").isNull(), F.lit("no usable scores")).otherwise(
