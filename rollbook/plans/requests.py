@@ -87,14 +87,11 @@ def validate_update_requests(requests: DataFrame) -> DataFrame:
     """
     parsed = _parsed_for(requests, ("update", "create", "insert"), None)
     recs = explode_records(parsed, REQ_COLS)
-    parts = []
+    errors = F.array().cast("array<string>")
     for spec in ALL_SPECS:
-        mine = recs.where(F.col("target_table") == spec.name)
-        errs = F.when(F.col("route") == "insert", update_field_errors(spec, key_optional=True)).otherwise(
-            update_field_errors(spec)
-        )
-        parts.append(mine.select(*REQ_COLS, "item_no", errs.alias("errors")))
-    good = reduce(DataFrame.unionByName, parts)
+        own = F.when(F.col("route") == "insert", update_field_errors(spec, key_optional=True)).otherwise(update_field_errors(spec))
+        errors = F.when(F.col("target_table") == spec.name, own).otherwise(errors)
+    good = recs.where(F.col("target_table").isin([s.name for s in ALL_SPECS])).select(*REQ_COLS, "item_no", errors.alias("errors"))
     bad = parsed.where(~F.col("body_ok")).select(
         *REQ_COLS, F.lit(0).cast("int").alias("item_no"), F.array(F.lit("body: invalid json")).alias("errors")
     )

@@ -27,13 +27,19 @@ def _typed_map(text: Column) -> Column:
     return F.transform_values(text, lambda k, v: F.schema_of_variant(v))
 
 
-def _whole_json(kind: str) -> Column:
-    """The body as ``kind``; NULL unless all of it is JSON.
+STRICT = {"allowSingleQuotes": "false"}
 
-    The parser stops at the end of the first value. Inside a wrapper object, anything after that value is an error.
+
+def whole_json(text: Column, kind: str) -> Column:
+    """``text`` as ``kind``; NULL unless all of it is one JSON value.
+
+    The parser stops where the first value ends and ignores what follows. As a
+    field of an object and as an item of a list, with what follows it closed
+    off in two ways, only a single value reads as one in both.
     """
-    wrapped = F.concat(F.lit('{"body":'), F.col("body"), F.lit("}"))
-    return F.from_json(wrapped, f"body {kind}", {"allowSingleQuotes": "false"})["body"]
+    field = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), f"value {kind}", STRICT)["value"]
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT)
+    return F.when(F.size(items) == 1, field)
 
 
 def parse_request_bodies(requests: DataFrame) -> DataFrame:
@@ -43,8 +49,9 @@ def parse_request_bodies(requests: DataFrame) -> DataFrame:
     treated as a one-record array. Anything else gives ``body_ok`` false.
     """
     is_array = F.col("route").isin(*ARRAY_ROUTES)
-    arr_text, arr_vals = _whole_json("array<map<string,string>>"), _whole_json("array<map<string,variant>>")
-    obj_text, obj_vals = _whole_json("map<string,string>"), _whole_json("map<string,variant>")
+    body = F.col("body")
+    arr_text, arr_vals = whole_json(body, "array<map<string,string>>"), whole_json(body, "array<map<string,variant>>")
+    obj_text, obj_vals = whole_json(body, "map<string,string>"), whole_json(body, "map<string,variant>")
     text = F.when(is_array, arr_text).otherwise(F.when(obj_text.isNotNull(), F.array(obj_text)))
     vals = F.when(is_array, arr_vals).otherwise(F.when(obj_vals.isNotNull(), F.array(obj_vals)))
     parsed = requests.withColumn("_text", text).withColumn("_vals", vals)
@@ -75,7 +82,7 @@ def explode_records(parsed: DataFrame, keep: list[str]) -> DataFrame:
 def parse_json_object(col: Column | str) -> tuple[Column, Column]:
     """(text map, variant map) of a JSON object column; both NULL when it is not one."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.from_json(c, "map<string,string>"), F.from_json(c, "map<string,variant>")
+    return whole_json(c, "map<string,string>"), whole_json(c, "map<string,variant>")
 
 
 # Field views over a record with ``text``, ``vals`` and ``types`` maps.

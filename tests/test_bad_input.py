@@ -1,5 +1,8 @@
 """Input that must not stop a job, lose data or repeat a key. All rows are made up for the tests."""
 
+import io
+import zipfile
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,9 +10,10 @@ from rollbook.functions.values import excel_serial_to_date, is_plain_decimal, is
 from rollbook.operators.ids import sequence_numbers
 from rollbook.plans.browse import json_records
 from rollbook.sinks import write_text
-from rollbook.sources.requests import parse_request_bodies
-from rollbook.sources.tables import read_written
-from rollbook.sources.uploads import _number_text, upload_cells, upload_rows
+from rollbook.sources.feed import rejected_lines
+from rollbook.sources.requests import parse_json_object, parse_request_bodies
+from rollbook.sources.tables import INPUT_COLUMNS, read_written
+from rollbook.sources.uploads import _number_text, upload_cells, upload_rows, xlsx_rows
 from rollbook.specs import STUDENT
 
 
@@ -39,9 +43,32 @@ def test_values(spark):
 
 
 def test_bodies_that_are_not_json(spark):
-    bodies = ['[{"a": 1}]', "[{'a': 1}]", '[{"a": 1}] junk', '[{"a": 1}', None]
+    bodies = ['[{"a": 1}]', "[{'a': 1}]", '[{"a": 1}] junk', '[{"a": 1}', None, '[{"a": 1}],"x": 2', '[{"a": 1}]}', '[{"a": 1}],[]', ""]
     df = spark.createDataFrame([(i, "add", b) for i, b in enumerate(bodies)], "request_id long, route string, body string")
-    assert [r.body_ok for r in parse_request_bodies(df).orderBy("request_id").collect()] == [True, False, False, False, False]
+    assert [r.body_ok for r in parse_request_bodies(df).orderBy("request_id").collect()] == [True] + [False] * 8
+
+
+def test_lines_and_grid_rows_that_are_not_json(spark):
+    records = ['{"class_id": "C1"}', ' {"class_id": "C1"} ', "{'class_id': 'C1'}", '{"class_id": "C1"} junk', '{"class_id": "C1"}, 2', '{"class_id": "C1"}}', "[]", "C1"]
+    lines = spark.createDataFrame([("f", i, None, "class", r) for i, r in enumerate(records)], INPUT_COLUMNS["feed_rows"])
+    assert {r.line_no for r in rejected_lines(lines).where("reason = 'invalid json'").collect()} == set(range(2, 8))
+    text, values = parse_json_object("record")
+    assert {r.line_no for r in lines.where(text.isNotNull() & values.isNotNull()).collect()} == {0, 1}
+
+
+def test_phonetic_guides_are_no_cell_text():
+    space = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    parts = {
+        "xl/workbook.xml": f'<workbook {space} xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"><sheets><sheet r:id="r1"/></sheets></workbook>',
+        "xl/_rels/workbook.xml.rels": '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships"><Relationship Id="r1" Target="s.xml"/></Relationships>',
+        "xl/sharedStrings.xml": f"<sst {space}><si><t>東京</t><rPh><t>トウキョウ</t></rPh></si><si><r><t>a</t></r><r><t>b</t></r><rPh><t>x</t></rPh></si></sst>",
+        "xl/s.xml": f'<worksheet {space}><sheetData><row><c t="s"><v>0</v></c><c t="s"><v>1</v></c><c t="inlineStr"><is><t>京</t><rPh><t>キョウ</t></rPh></is></c></row></sheetData></worksheet>',
+    }
+    book = io.BytesIO()
+    with zipfile.ZipFile(book, "w") as z:
+        for name, text in parts.items():
+            z.writestr(name, text)
+    assert xlsx_rows(book.getvalue()) == {1: {0: "東京", 1: "ab", 2: "京"}}
 
 
 def test_json_lines_read_back_as_rows(spark, tmp_path):
