@@ -17,16 +17,19 @@ are linked, and linked documents form groups.
    count. Inside a group a document already reached is not compared again, so
    a thousand near copies give a thousand links, not half a million.
 
-Nodes that a token hardly divides consist of near copies. They are dealt at
-random to tasks that all hold the same first document, differently in each
-tree, so no task grows with the group. Documents that are then still apart from
-most of their node are compared with all of it, in blocks over many tasks, so
-that no link is lost by the dealing.
+Large nodes often consist of near copies, which differ from what most of them
+share (their core) in few places. Further tokens would hardly divide them. Two linked copies whose
+differences have nothing in common are both linked to the copy nearest to the
+core, because that one differs less than either. So all copies are dealt to
+tasks that also hold the nearest one. Copies whose differences overlap branch by
+minwise tokens of their differences alone, which divides them well. Both ways
+take a fixed number of rows for each copy, however many there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -40,10 +43,12 @@ from rollbook.llm.shingles import shingle_sets, slices
 
 TREES = 8
 LEVELS = 4
+COPY_LEVELS = 2  # further branchings of near copies
+DIFFERENCES = 4  # tokens of a copy's differences, in each tree
 COORDINATES = 128
 NODE_DOCS = 1_000  # a node with more documents, or more shingles, than this branches again
 NODE_SHINGLES = 2_000_000
-UNDIVIDED = 0.6  # share of a node's documents in one branch from which it counts as made of near copies
+COPY, SURE_COPY = 0.4, 0.6  # shares of a node's core from which a document may be, or surely is, a near copy of it
 # Estimated from 128 sketch bytes, a true similarity of 0.8 falls below 0.65 once in 50,000 pairs.
 SLACK = 0.15
 
@@ -114,31 +119,6 @@ def grouped_links(compare: Callable[[pa.StructArray], Callable[[int, np.ndarray]
     return run
 
 
-def crossing_links(compare: Callable[[pa.StructArray], Callable[[int, np.ndarray], np.ndarray]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """For rows that hold a block's ``members``: links from those that are ``apart`` to the others, one for each component they join."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            blocks, pairs = batch.column("members"), []
-            for k in range(len(blocks)):
-                members = blocks[k].values
-                ids, of = members.field("doc_id").to_numpy(), members.field("component").to_numpy().copy()
-                apart = members.field("apart").to_numpy(zero_copy_only=False)
-                if apart.all() or not apart.any():
-                    continue
-                similar, others = compare(members), np.flatnonzero(~apart)
-                for p in np.flatnonzero(apart).tolist():
-                    left = others[of[others] != of[p]]
-                    for x in left[similar(p, left)].tolist() if len(left) else ():
-                        if of[x] != of[p]:
-                            pairs.append((ids[p], ids[x]))
-                            of[of == of[x]] = of[p]
-            both = np.array(pairs, np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["u", "v"])
-
-    return run
-
-
 def by_sketch(similarity: float) -> Callable:
     equal = COORDINATES * (similarity - SLACK)
 
@@ -170,22 +150,6 @@ def by_shingles(width: int, percent: int) -> Callable:
     return compare
 
 
-def by_both(similarity: float, width: int, percent: int) -> Callable:
-    """By shingles, for those whose sketches are similar."""
-
-    def compare(members: pa.StructArray) -> Callable[[int, np.ndarray], np.ndarray]:
-        likely, sure = by_sketch(similarity)(members), by_shingles(width, percent)(members)
-
-        def similar(p: int, others: np.ndarray) -> np.ndarray:
-            out = likely(p, others)
-            out[out] = sure(p, others[out])
-            return out
-
-        return similar
-
-    return compare
-
-
 def fits() -> Column:
     """Whether a node or group can be compared in one task; two documents always can."""
     return ((F.col("docs") <= NODE_DOCS) & (F.col("shingles") <= NODE_SHINGLES)) | (F.col("docs") == 2)
@@ -196,86 +160,106 @@ def token(tree: Column, level: int) -> Column:
 
 
 def dealt(large: DataFrame) -> DataFrame:
-    """(node, doc_id): the documents of nodes made of near copies, dealt at random to tasks that share the first one."""
+    """(node, doc_id): the documents of ``large`` nodes, dealt to tasks that all hold the node's ``hub``."""
     tasks = F.greatest(F.ceil(2 * F.col("docs") / NODE_DOCS), F.ceil(2 * F.col("shingles") / NODE_SHINGLES))
-    mine = F.array(F.pmod(F.xxhash64("doc_id", "tree"), tasks))
-    part = F.explode(F.when(F.col("doc_id") == F.col("first"), F.sequence(F.lit(0).cast("long"), tasks - 1)).otherwise(mine))
+    mine = F.array(F.pmod(F.xxhash64("doc_id", "node"), tasks))
+    part = F.explode(F.when(F.col("doc_id") == F.col("hub"), F.sequence(F.lit(0).cast("long"), tasks - 1)).otherwise(mine))
     return large.select("node", "doc_id", part.alias("part")).select(F.xxhash64("node", "part").alias("node"), "doc_id")
 
 
-def blocks(groups: DataFrame, found: DataFrame, degrees: DataFrame | None) -> DataFrame:
-    """(block, doc_id, component, apart): documents that are apart from most of their group, beside all documents of the group.
+def sketches_of(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, COORDINATES)
 
-    With ``degrees``, only the document with most links counts as apart.
-    """
-    placed = groups.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    if degrees is not None:
-        placed = placed.join(degrees, "doc_id", "left")
-    placed = stored(placed, "placed")
-    parts = placed.groupBy("part", "component").agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles"))
-    sums = [F.sum("docs").alias("docs"), F.sum("shingles").alias("shingles"), F.max_by(F.struct("component", "docs", "shingles"), "docs").alias("most")]
-    sizes = parts.groupBy("part").agg(*sums).where("docs > most.docs")
-    if degrees is not None:
-        sizes = sizes.join(placed.groupBy("part").agg(F.max_by("doc_id", "degree").alias("hub")), "part")
-    sized = placed.join(stored(sizes, "group-sizes"), "part")
-    tasks = lambda docs, shingles: F.greatest(F.ceil(2 * docs / NODE_DOCS), F.ceil(2 * shingles / NODE_SHINGLES))
-    columns, rows = tasks(F.col("docs"), F.col("shingles")), tasks(F.col("docs") - F.col("most.docs"), F.col("shingles") - F.col("most.shingles"))
-    apart = F.col("component") != F.col("most.component")
-    if degrees is not None:
-        rows, apart = F.lit(1).cast("long"), F.col("doc_id") == F.col("hub")
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
-    one = lambda n: F.pmod(F.xxhash64("doc_id"), n)
-    keep = ["part", "doc_id", "component"]
-    these = sized.where(apart).select(*keep, F.lit(True).alias("apart"), one(rows).alias("row"), every(columns).alias("column"))
-    those = sized.select(*keep, F.lit(False).alias("apart"), every(rows).alias("row"), one(columns).alias("column"))
-    return these.union(those).select(F.xxhash64("part", "row", "column").alias("block"), "doc_id", "component", "apart")
-
-
-def joined_components(links: DataFrame, groups: DataFrame, content: DataFrame, compare: Callable) -> DataFrame:
-    """Components of ``links``, after every component has met all of each group (part, doc_id, n_shingles) that it has documents in.
-
-    ``content`` has what ``compare`` needs of each ``doc_id``. The document
-    with most links goes first: it often joins all that is apart, such as
-    copies that are similar to their original only.
-    """
-    links = stored(links, "links")
-    found = components(links)
-    if groups.isEmpty():
-        return found
-    for degrees in (links.groupBy(F.col("u").alias("doc_id")).agg(F.count("*").alias("degree")), None):
-        members = content.join(blocks(groups, found, degrees).hint("shuffle_hash"), "doc_id")
-        members = members.groupBy("block").agg(F.collect_list(F.struct("component", "apart", *content.columns)).alias("members"))
-        more = stored(members.select("members").mapInArrow(crossing_links(compare), LINKS), "crossing-links")
-        if not more.isEmpty():
-            found = components(found.select(F.col("node").alias("u"), F.col("component").alias("v")).union(more))
-    return found
+
+def local_cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The most frequent value at every place of the sketches, for each node in a batch."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        nodes, of = np.unique(batch.column("node").to_numpy(), return_inverse=True)
+        rows = sketches_of(batch.column("sketch"))
+        cores = [np.array([np.bincount(c, minlength=256).argmax() for c in rows[of == k].T], np.uint8).tobytes() for k in range(len(nodes))]
+        yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(cores, pa.binary()), pa.array(np.bincount(of))], ["node", "core", "docs"])
+
+
+COPIES = ["tree", "node", "doc_id", "n_shingles", "docs", "shingles"]
+
+
+def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each document, how much of its node's core it has, and minwise tokens of where it differs."""
+    places = np.arange(COORDINATES, dtype=np.uint32) * np.uint32(256)
+    for batch in batches:
+        rows, core = sketches_of(batch.column("sketch")), sketches_of(batch.column("core"))
+        tree, other = batch.column("tree").to_numpy(), rows != core
+        least = []
+        for k in range(DIFFERENCES):
+            seed = tree * DIFFERENCES + k
+            values = (places + rows) * MULTIPLIERS[seed, None] + SHIFTS[seed, None]
+            values = (values ^ (values >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
+            least.append(np.where(other, values, np.uint32(2**32 - 1)).min(axis=1))
+        found = [sorted(set(row)) if some else [] for row, some in zip(np.stack(least, axis=1).tolist(), other.any(axis=1).tolist())]
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(c) for c in COPIES), pa.array(COORDINATES - other.sum(axis=1)), pa.array(found, pa.list_(pa.int64()))], [*COPIES, "near", "differences"])
+
+
+def with_differences(copies: DataFrame, sets: DataFrame) -> DataFrame:
+    """``copies`` with the tokens of their ``differences`` and their node's ``hub``, the document nearest to its core."""
+    sketched = stored(copies.join(sets.select("doc_id", "sketch"), "doc_id").select(*COPIES, "sketch"), "copies")
+    # Nearly every part of a large node of copies has the same core; the largest part decides.
+    cores = sketched.select("node", "sketch").mapInArrow(local_cores, "node long, core binary, docs long").groupBy("node").agg(F.max_by("core", "docs").alias("core"))
+    types = "tree int, node long, doc_id long, n_shingles long, docs long, shingles long, near long, differences array<long>"
+    compared = stored(sketched.join(stored(cores, "cores"), "node").mapInArrow(differences, types), "differences")
+    hubs = compared.groupBy("node").agg(F.max_by("doc_id", F.struct("near", -F.col("doc_id"))).alias("hub"))
+    return compared.join(stored(hubs, "hubs"), "node")
 
 
 def leaves(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(node, doc_id): the small nodes of all trees, each with two documents or more; and (part, doc_id, n_shingles): the nodes that were dealt out."""
+    """(node, doc_id) of the small nodes of all trees, and of the parts that nodes of near copies were dealt to."""
     first = [F.struct(F.lit(t).alias("tree"), F.xxhash64(F.lit(t), token(F.lit(t), 0)).alias("node")) for t in range(TREES)]
     nodes = sets.select("doc_id", "n_shingles", F.explode(F.array(*first)).alias("at")).select("doc_id", "n_shingles", "at.*")
-    nodes, done = nodes.withColumn("parent_docs", F.lit(None).cast("long")), None
-    divided = sets.select(F.lit(0).cast("long").alias("part"), "doc_id", "n_shingles").limit(0)
-    for level in range(1, LEVELS + 1):
-        sizes = nodes.groupBy("node").agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles"), F.min("doc_id").alias("first"))
+    small, parts = [], [sets.select(F.lit(0).cast("long").alias("node"), "doc_id").limit(0)]
+    for level in range(1, LEVELS + COPY_LEVELS + 1):
+        sizes = nodes.groupBy("node").agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles"))
         placed = stored(nodes.join(sizes.where("docs > 1"), "node"), "nodes")
-        small = placed.where(fits()).select("node", "doc_id")
-        done = small if done is None else done.union(small)
+        small.append(placed.where(fits()).select("node", "doc_id"))
         large = placed.where(~fits())
         if large.isEmpty():
-            return done, divided
-        # A token that most of the parent's documents share tells near copies: more tokens wouldn't divide them either.
-        copies = F.lit(level == LEVELS) | F.coalesce(F.col("docs") >= UNDIVIDED * F.col("parent_docs"), F.lit(False))
-        done = done.union(dealt(large.where(copies)))
-        divided = divided.union(large.where(copies).select("node", "doc_id", "n_shingles"))
+            break
+        compared = with_differences(large, sets)
+        # Near copies of what a node has in common branch by their differences, other documents by a further token, and those in between do both.
+        copies = compared.where((F.col("near") >= COPY * COORDINATES) | F.lit(level >= LEVELS))
+        parts.append(dealt(copies))
+        nodes = copies.select("doc_id", "n_shingles", "tree", "node", F.explode("differences").alias("difference")).select(
+            "doc_id", "n_shingles", "tree", F.xxhash64("node", "difference").alias("node"))
         if level < LEVELS:
             own, other = token(F.col("tree"), level), token((F.col("tree") + 1) % TREES, level)
             branch = F.when(F.pmod("node", F.lit(4)) == 0, F.array(F.xxhash64("node", F.lit(0), own), F.xxhash64("node", F.lit(1), other)))
-            again = large.where(~copies).select("doc_id", "n_shingles", "tree", "node", F.col("docs").alias("parent_docs"))
-            nodes = again.join(sets.select("doc_id", "tokens"), "doc_id").select(
-                "doc_id", "n_shingles", "tree", F.explode(branch.otherwise(F.array(F.xxhash64("node", F.lit(0), own)))).alias("node"), "parent_docs")
-    return done, divided
+            again = compared.where(F.col("near") < SURE_COPY * COORDINATES).select("doc_id", "n_shingles", "tree", "node")
+            nodes = nodes.unionByName(again.join(sets.select("doc_id", "tokens"), "doc_id").select(
+                "doc_id", "n_shingles", "tree", F.explode(branch.otherwise(F.array(F.xxhash64("node", F.lit(0), own)))).alias("node")))
+    return reduce(DataFrame.union, small), reduce(DataFrame.union, parts)
+
+
+def confirmed_links(parts: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between documents of the same part (part, doc_id), by the shingles of their whole texts."""
+    members = texts.join(parts.hint("shuffle_hash"), "doc_id").groupBy("part").agg(F.collect_list(F.struct("doc_id", "text")).alias("members"))
+    return stored(members.select("members").mapInArrow(grouped_links(by_shingles(width, percent)), LINKS), "confirmed-links")
+
+
+def large_group_links(large: DataFrame, sets: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links inside likely groups that are too large for a task: first with the document nearest to the group's core, then, for those still apart from it, in their nodes."""
+    placed = with_differences(large.withColumn("tree", F.lit(0)).withColumnRenamed("likely", "node"), sets).select("node", "doc_id", "docs", "shingles", "hub")
+    links = confirmed_links(dealt(placed).withColumnRenamed("node", "part"), texts, width, percent)
+    found = stored(components(links), "large-components")
+    of_hub = placed.select("node", F.col("hub").alias("doc_id")).distinct().join(found.withColumnRenamed("node", "doc_id"), "doc_id").select("node", F.col("component").alias("main"))
+    state = placed.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").join(of_hub, "node", "left")
+    apart = F.coalesce(F.col("component") != F.col("main"), F.lit(True)).alias("apart")
+    members = stored(nodes.join(state.select("doc_id", apart), "doc_id"), "members")
+    # Trees often find the same node; one of each kind is compared.
+    alike = members.groupBy("node").agg(F.max("apart").alias("apart"), F.count("*").alias("n"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("who"))
+    chosen = alike.where("apart and n > 1").groupBy("n", "who").agg(F.min("node").alias("node")).select("node")
+    again = members.join(chosen, "node").select(F.col("node").alias("part"), "doc_id")
+    return links.union(confirmed_links(again, texts, width, percent))
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -295,25 +279,18 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     one = [F.first(c).alias(c) for c in ("n_shingles", "tokens", "sketch")]
     sets = stored(sketches.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), *one), "sets")
 
-    nodes, large = leaves(sets)
-    sketched = nodes.join(sets.select("doc_id", "sketch"), "doc_id").groupBy("node").agg(F.collect_list(F.struct("doc_id", "sketch")).alias("members"))
-    links = sketched.select("members").mapInArrow(grouped_links(by_sketch(percent / 100)), LINKS)
-    maybe = joined_components(links, large, sets.select("doc_id", "sketch"), by_sketch(percent / 100))
+    nodes, parts = leaves(sets)
+    sketched = nodes.union(parts).join(sets.select("doc_id", "sketch"), "doc_id").groupBy("node").agg(F.collect_list(F.struct("doc_id", "sketch")).alias("members"))
+    maybe = components(sketched.select("members").mapInArrow(grouped_links(by_sketch(percent / 100)), LINKS))
 
-    # A likely group goes to one task, or is first divided as in the trees where it is too large.
     likely = stored(maybe.select(F.col("node").alias("doc_id"), F.col("component").alias("likely")).join(sets.select("doc_id", "n_shingles"), "doc_id"), "likely")
     sizes = likely.groupBy("likely").agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles"))
-    sized = likely.join(sizes, "likely")
-    whole = sized.where(fits()).select("doc_id", F.col("likely").alias("part"))
-    divided = nodes.join(sized.where(~fits()).select("doc_id"), "doc_id").select("doc_id", F.col("node").alias("part"))
-    compared = (
-        texts.join(whole.union(divided).hint("shuffle_hash"), "doc_id")
-        .groupBy("part").agg(F.collect_list(F.struct("doc_id", "text")).alias("members"))
-    )
-    links = compared.select("members").mapInArrow(grouped_links(by_shingles(width, percent)), LINKS)
-    large = sized.where(~fits()).select(F.col("likely").alias("part"), "doc_id", "n_shingles")
-    content = texts.join(sets.select("doc_id", "sketch").hint("shuffle_hash"), "doc_id")
-    groups = joined_components(links, large, content, by_both(percent / 100, width, percent))
+    sized = stored(likely.join(sizes, "likely"), "likely-groups")
+    links_of_groups = confirmed_links(sized.where(fits()).select("doc_id", F.col("likely").alias("part")), texts, width, percent)
+    large = sized.where(~fits())
+    if not large.isEmpty():
+        links_of_groups = links_of_groups.union(large_group_links(large, sets, nodes, texts, width, percent))
+    groups = components(links_of_groups)
 
     of_set = sets.select("set_key", F.col("doc_id").alias("same")).join(groups.withColumnRenamed("node", "same"), "same", "left")
     of_set = of_set.select("set_key", F.coalesce("component", "same").alias("group"))

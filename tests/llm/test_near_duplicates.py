@@ -74,7 +74,7 @@ def test_divided_groups_match_all_pairs(spark, monkeypatch):
     got = groups(spark, rows)
     want = expected(rows, 4, 80)
     same = sum(a == b for a, b in zip(sorted(got), sorted(want)))
-    assert same >= 0.98 * len(rows)
+    assert same >= 0.98 * len(rows), same
 
 
 def test_copies_that_only_their_original_links(spark, monkeypatch):
