@@ -43,7 +43,7 @@ from rollbook.llm.shingles import shingle_sets, slices
 
 TREES = 8
 LEVELS = 4
-COPY_LEVELS = 2  # further branchings of near copies
+COPY_LEVELS = 1  # branchings by differences after the last token
 DIFFERENCES = 4  # tokens of a copy's differences, in each tree
 COORDINATES = 128
 NODE_DOCS = 1_000  # a node with more documents, or more shingles, than this branches again
@@ -217,6 +217,7 @@ def leaves(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(node, doc_id) of the small nodes of all trees, and of the parts that nodes of near copies were dealt to."""
     first = [F.struct(F.lit(t).alias("tree"), F.xxhash64(F.lit(t), token(F.lit(t), 0)).alias("node")) for t in range(TREES)]
     nodes = sets.select("doc_id", "n_shingles", F.explode(F.array(*first)).alias("at")).select("doc_id", "n_shingles", "at.*")
+    nodes = nodes.withColumn("alike", F.lit(False))
     small, parts = [], [sets.select(F.lit(0).cast("long").alias("node"), "doc_id").limit(0)]
     for level in range(1, LEVELS + COPY_LEVELS + 1):
         sizes = nodes.groupBy("node").agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles"))
@@ -225,18 +226,19 @@ def leaves(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
         large = placed.where(~fits())
         if large.isEmpty():
             break
-        compared = with_differences(large, sets)
+        parts.append(dealt(with_differences(large.where("alike"), sets)))  # one branching by differences is enough
+        compared = with_differences(large.where("not alike"), sets)
         # Near copies of what a node has in common branch by their differences, other documents by a further token, and those in between do both.
         copies = compared.where((F.col("near") >= COPY * COORDINATES) | F.lit(level >= LEVELS))
         parts.append(dealt(copies))
         nodes = copies.select("doc_id", "n_shingles", "tree", "node", F.explode("differences").alias("difference")).select(
-            "doc_id", "n_shingles", "tree", F.xxhash64("node", "difference").alias("node"))
+            "doc_id", "n_shingles", "tree", F.xxhash64("node", "difference").alias("node"), F.lit(True).alias("alike"))
         if level < LEVELS:
             own, other = token(F.col("tree"), level), token((F.col("tree") + 1) % TREES, level)
             branch = F.when(F.pmod("node", F.lit(4)) == 0, F.array(F.xxhash64("node", F.lit(0), own), F.xxhash64("node", F.lit(1), other)))
             again = compared.where(F.col("near") < SURE_COPY * COORDINATES).select("doc_id", "n_shingles", "tree", "node")
             nodes = nodes.unionByName(again.join(sets.select("doc_id", "tokens"), "doc_id").select(
-                "doc_id", "n_shingles", "tree", F.explode(branch.otherwise(F.array(F.xxhash64("node", F.lit(0), own)))).alias("node")))
+                "doc_id", "n_shingles", "tree", F.explode(branch.otherwise(F.array(F.xxhash64("node", F.lit(0), own)))).alias("node"), F.lit(False).alias("alike")))
     return reduce(DataFrame.union, small), reduce(DataFrame.union, parts)
 
 
