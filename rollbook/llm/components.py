@@ -21,14 +21,21 @@ def least(pairs: DataFrame) -> DataFrame:
 
 def large_star(edges: DataFrame) -> DataFrame:
     both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    return both.join(least(both), "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    return both.join(least(both), "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
 def small_star(edges: DataFrame) -> DataFrame:
-    down = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    low = least(down)
-    moved = down.join(low, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return moved.union(low.select("u", F.col("m").alias("v"))).where("u <> v").distinct()
+    """The stars of ``edges`` whose ``u`` is always greater than ``v``."""
+    low = least(edges)
+    moved = edges.join(low, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.union(low.select("u", F.col("m").alias("v"))).distinct()
+
+
+def settled(edges: DataFrame) -> bool:
+    """Whether every ``u`` hangs below one node, which itself hangs below none."""
+    ends = edges.select("u", F.lit(1).alias("below")).union(edges.select("v", F.lit(0)))
+    counts = ends.groupBy("u").agg(F.sum("below").alias("below"), F.count("*").alias("n"))
+    return counts.agg(F.count_if(F.expr("below > 0 and n > 1"))).first()[0] == 0
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -37,14 +44,9 @@ def components(links: DataFrame) -> DataFrame:
     Links to oneself and repeated links change nothing; no links give no rows.
     """
     checkpoint_dir(links.sparkSession)
-    edges = links.select(F.col("u").cast("long"), F.col("v").cast("long")).where("u <> v").distinct().checkpoint()
-    before = None
-    while True:
+    pairs = links.select(F.greatest("u", "v").cast("long").alias("u"), F.least("u", "v").cast("long").alias("v"))
+    edges = pairs.where("u <> v").distinct().checkpoint()
+    while not settled(edges):
         edges = small_star(large_star(edges)).checkpoint()
-        # A repeated sum of hashes means that the stars have stopped moving.
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
     roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)

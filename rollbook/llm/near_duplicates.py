@@ -89,32 +89,34 @@ def sketcher(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     return run
 
 
-def reached(n: int, similar: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
-    """Links that connect ``n`` members wherever ``similar`` connects them, one for each member reached."""
+def connected(n: int, similar: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[list[int]]:
+    """The groups of ``n`` members that ``similar`` connects."""
     left = np.arange(n)
     while len(left):
-        front, left = [int(left[0])], left[1:]
-        while front and len(left):
-            p = front.pop()
+        group, left = [int(left[0])], left[1:]
+        for p in group:  # the group grows meanwhile
+            if not len(left):
+                break
             near = similar(p, left)
-            for x in left[near].tolist():
-                yield p, x
-                front.append(x)
+            group += left[near].tolist()
             left = left[~near]
+        yield group
 
 
 def grouped_links(compare: Callable[[pa.StructArray], Callable[[int, np.ndarray], np.ndarray]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """For rows that hold a group's ``members``: the links inside each group."""
+    """For rows that hold ``members``: links from every member to the least one that it is connected to."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups, pairs = batch.column("members"), []
+            groups, low, high = batch.column("members"), [], []
             for k in range(len(groups)):
                 members = groups[k].values
                 ids = members.field("doc_id").to_numpy()
-                pairs += [(ids[a], ids[b]) for a, b in reached(len(ids), compare(members))]
-            both = np.array(pairs, np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["u", "v"])
+                for group in connected(len(ids), compare(members)):
+                    least, *others = sorted(ids[group].tolist())
+                    low += [least] * len(others)
+                    high += others
+            yield pa.RecordBatch.from_arrays([pa.array(low, pa.int64()), pa.array(high, pa.int64())], ["u", "v"])
 
     return run
 
@@ -182,7 +184,7 @@ def local_cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(cores, pa.binary()), pa.array(np.bincount(of))], ["node", "core", "docs"])
 
 
-COPIES = ["tree", "node", "doc_id", "n_shingles", "docs", "shingles"]
+COPIES = ["tree", "node", "alike", "doc_id", "n_shingles", "docs", "shingles"]
 
 
 def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,7 +209,7 @@ def with_differences(copies: DataFrame, sets: DataFrame) -> DataFrame:
     sketched = stored(copies.join(sets.select("doc_id", "sketch"), "doc_id").select(*COPIES, "sketch"), "copies")
     # Nearly every part of a large node of copies has the same core; the largest part decides.
     cores = sketched.select("node", "sketch").mapInArrow(local_cores, "node long, core binary, docs long").groupBy("node").agg(F.max_by("core", "docs").alias("core"))
-    types = "tree int, node long, doc_id long, n_shingles long, docs long, shingles long, near long, differences array<long>"
+    types = "tree int, node long, alike boolean, doc_id long, n_shingles long, docs long, shingles long, near long, differences array<long>"
     compared = stored(sketched.join(stored(cores, "cores"), "node").mapInArrow(differences, types), "differences")
     hubs = compared.groupBy("node").agg(F.max_by("doc_id", F.struct("near", -F.col("doc_id"))).alias("hub"))
     return compared.join(stored(hubs, "hubs"), "node")
@@ -226,8 +228,9 @@ def leaves(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
         large = placed.where(~fits())
         if large.isEmpty():
             break
-        parts.append(dealt(with_differences(large.where("alike"), sets)))  # one branching by differences is enough
-        compared = with_differences(large.where("not alike"), sets)
+        found = with_differences(large, sets)
+        parts.append(dealt(found.where("alike")))  # one branching by differences is enough
+        compared = found.where("not alike")
         # Near copies of what a node has in common branch by their differences, other documents by a further token, and those in between do both.
         copies = compared.where((F.col("near") >= COPY * COORDINATES) | F.lit(level >= LEVELS))
         parts.append(dealt(copies))
@@ -250,7 +253,7 @@ def confirmed_links(parts: DataFrame, texts: DataFrame, width: int, percent: int
 
 def large_group_links(large: DataFrame, sets: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Links inside likely groups that are too large for a task: first with the document nearest to the group's core, then, for those still apart from it, in their nodes."""
-    placed = with_differences(large.withColumn("tree", F.lit(0)).withColumnRenamed("likely", "node"), sets).select("node", "doc_id", "docs", "shingles", "hub")
+    placed = with_differences(large.select("*", F.lit(0).alias("tree"), F.lit(True).alias("alike")).withColumnRenamed("likely", "node"), sets).select("node", "doc_id", "docs", "shingles", "hub")
     links = confirmed_links(dealt(placed).withColumnRenamed("node", "part"), texts, width, percent)
     found = stored(components(links), "large-components")
     of_hub = placed.select("node", F.col("hub").alias("doc_id")).distinct().join(found.withColumnRenamed("node", "doc_id"), "doc_id").select("node", F.col("component").alias("main"))
@@ -261,7 +264,7 @@ def large_group_links(large: DataFrame, sets: DataFrame, nodes: DataFrame, texts
     alike = members.groupBy("node").agg(F.max("apart").alias("apart"), F.count("*").alias("n"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("who"))
     chosen = alike.where("apart and n > 1").groupBy("n", "who").agg(F.min("node").alias("node")).select("node")
     again = members.join(chosen, "node").select(F.col("node").alias("part"), "doc_id")
-    return links.union(confirmed_links(again, texts, width, percent))
+    return found.union(confirmed_links(again, texts, width, percent))
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
