@@ -26,7 +26,7 @@ RULES = (  # host and path, and the verdict
 LEAST_GOOD = 0.5  # share of good pages that a host must be able to have
 DEVIATIONS = 1.645  # upper end of the posterior: its 95% point
 MOST_MARKS = 0.5  # marks per word from which a page's text counts as junk
-SECOND_LEVEL = r"(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}"  # suffixes of two parts
+SECOND_LEVEL = r"(?:ac|co|com|edu|go|gov|ne|net|or|org)\.[a-z]{2}"  # suffixes of two parts
 LEVELS = ("everything", "suffix", "domain", "host")
 
 
@@ -57,9 +57,13 @@ def page_outcomes(pages: DataFrame) -> DataFrame:
 
 
 def with_parents(hosts: DataFrame) -> DataFrame:
-    suffix = F.regexp_extract("host", rf"(?:^|\.)({SECOND_LEVEL}|[^.]*)$", 1)
-    parent = F.regexp_extract("host", rf"((?:[^.]*\.)?(?:{SECOND_LEVEL}|[^.]*))$", 1)
-    return hosts.withColumn("suffix", suffix).withColumn("domain", parent).withColumn("everything", F.lit(""))
+    """``hosts`` with their suffix and registered domain, without ports; a numeric address is both itself."""
+    name = F.regexp_replace("host", r":[0-9]*$", "")
+    numeric = name.rlike(r"^(?:[0-9]+(?:\.[0-9]+){3}|\[.*)$")
+    suffix = F.regexp_extract(name, rf"(?:^|\.)({SECOND_LEVEL}|[^.]*)$", 1)
+    parent = F.regexp_extract(name, rf"((?:[^.]*\.)?(?:{SECOND_LEVEL}|[^.]*))$", 1)
+    own = lambda part: F.when(numeric, name).otherwise(part)
+    return hosts.withColumn("suffix", own(suffix)).withColumn("domain", own(parent)).withColumn("everything", F.lit(""))
 
 
 def strength(units: DataFrame) -> float:

@@ -2,7 +2,7 @@
 
 import re
 
-from rollbook.llm.url_reputation import RULES, judged_urls, page_outcomes, reputations
+from rollbook.llm.url_reputation import RULES, judged_urls, page_outcomes, reputations, with_parents
 
 
 def expected(url):
@@ -36,3 +36,10 @@ def test_few_pages_follow_their_domain(spark):
 def test_empty_table(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert judged_urls(pages, page_outcomes(pages)).collect() == []
+
+
+def test_domains_of_ports_and_addresses(spark):
+    want = {"a.example.com:8080": ("com", "example.com"), "192.168.1.5:80": ("192.168.1.5",) * 2, "[::1]:80": ("[::1]",) * 2,
+            "a.x.ne.jp": ("ne.jp", "x.ne.jp"), "b.org": ("org", "b.org"), "": ("", "")}
+    rows = with_parents(spark.createDataFrame([(h,) for h in want], "host string")).collect()
+    assert {r.host: (r.suffix, r.domain) for r in rows} == want
