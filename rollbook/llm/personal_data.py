@@ -41,6 +41,14 @@ def mod97(match: Column) -> Column:
     return F.aggregate(F.regexp_extract_all(moved, F.lit("."), F.lit(0)), F.lit(0), step) == 1
 
 
+# Characters of an account number by country, as registered under ISO 13616.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+IBAN = "|".join(f"(?:{names.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{size - 4}}}" for size, names in IBAN_COUNTRIES.items())
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 
@@ -61,30 +69,41 @@ KINDS = (
     Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", ".", lambda m: m.rlike(rf"^{OCTET}(?:\.{OCTET}){{3}}$"), 0.5, "address|host|server|ip"),
     Kind("card", r"[0-9](?:[ -]?[0-9]){13,}+", "", lambda m: F.length(digits(m)).between(14, 19) & luhn(m), 0.7, "card|credit|visa|payment"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", "+", lambda m: F.length(digits(m)).between(10, 15), 0.6, "phone|tel|call|mobile"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", "", mod97, 0.7, "iban|account|bank"),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?:{IBAN})(?![A-Za-z0-9])", "", mod97, 0.7, "iban|account|bank"),
     Kind("local_phone", r"(?<![0-9+().-]|[0-9] )(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])", "", lambda m: F.lit(True), 0.3, "phone|tel|call|mobile"),
 )
 BASE = ("email", "ip", "card", "phone")
 
 
 def spans_of(kind: Kind, text: Column) -> Column:
-    """The kind's confirmed spans, in code points with the end exclusive."""
+    """The kind's confirmed spans, in code points with the end exclusive.
+
+    Context words count on both sides of a match, beyond other matches too:
+    ``tail`` holds the text before it, and ``after`` reaches to the second match behind it.
+    """
     none = F.array().cast(SPANS)
 
     def step(state: Column, pair: Column) -> Column:
         before, match = pair["before"], pair["match"]
         start = state["at"] + F.length(before)
         end = start + F.coalesce(F.length(match), F.lit(0))
-        near = F.lower(F.right(before, F.lit(CONTEXT_CHARS))).rlike(rf"\b(?:{kind.context})")
+        tail = F.right(F.concat(state["tail"], before), F.lit(CONTEXT_CHARS))
+        around = F.concat_ws(" \n ", tail, F.left(F.array_join(pair["after"], ""), F.lit(CONTEXT_CHARS)))
+        near = F.lower(around).rlike(rf"\b(?:{kind.context})")
         score = F.lit(kind.score) + F.when(near, CONTEXT_SCORE).otherwise(0.0)
         span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score"))
         new = F.when(match.isNotNull() & kind.valid(match) & (score >= LEAST_SCORE), F.array(span)).otherwise(none)
-        return F.struct(end.alias("at"), F.concat(state["found"], new).alias("found"))
+        past = F.right(F.concat(tail, F.coalesce(match, F.lit(""))), F.lit(CONTEXT_CHARS)).alias("tail")
+        return F.struct(end.alias("at"), past, F.concat(state["found"], new).alias("found"))
 
     def located(matches: Column) -> Column:
-        pairs = F.arrays_zip(F.split(text, kind.pattern, -1).alias("before"), matches.alias("match"))
-        start = F.struct(F.lit(0).alias("at"), none.alias("found"))
-        return F.when(F.size(matches) > 0, F.aggregate(pairs, start, step, lambda s: s["found"])).otherwise(none)
+        def walked(pieces: Column) -> Column:
+            after = lambda i: F.array(*[F.coalesce(c, F.lit("")) for c in (F.get(pieces, i + 1), F.get(matches, i + 1), F.get(pieces, i + 2))])
+            pairs = F.transform(pieces, lambda p, i: F.struct(p.alias("before"), F.get(matches, i).alias("match"), after(i).alias("after")))
+            start = F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), none.alias("found"))
+            return F.aggregate(pairs, start, step, lambda s: s["found"])
+
+        return F.when(F.size(matches) > 0, let(F.split(text, kind.pattern, -1), walked)).otherwise(none)
 
     found = let(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), located)
     return F.when(F.contains(text, F.lit(kind.needs)), found).otherwise(none) if kind.needs else found
