@@ -130,18 +130,29 @@ def wrapped(text: str, first: re.Match) -> list[tuple[int, int]]:
     return lines
 
 
-def unpacked(token: str, unread: Callable[[], None]) -> Iterator[str]:
-    """Text behind a base64 token, decompressed where it is compressed: none, one, or overlapping parts of a large one."""
+def encoding(data: bytes) -> str:
+    if data[:2] in (b"\xff\xfe", b"\xfe\xff"):
+        return "utf-16"
+    return "utf-16-le" if data[1:2] == b"\0" else "utf-16-be" if data[:1] == b"\0" else "utf-8"
+
+
+def unpacked(token: str, unread: Callable[[], None], strict: bool = False) -> Iterator[str]:
+    """Text behind a base64 token, decompressed where it is compressed: none, one, or overlapping parts of a large one.
+
+    Bytes that aren't text become replacement characters, so that secrets
+    beside them are found; with ``strict`` only printable text counts.
+    """
     token = token.rstrip("=").replace("-", "+").replace("_", "/")
     try:
         data = base64.b64decode(token + "=" * (-len(token) % 4))
     except binascii.Error:
         return
-    text, total, decoder = "", 0, getincrementaldecoder("utf-8")()
+    text, total, decoder = "", 0, None
     try:
         for chunk in content(iter([data])):
+            decoder = decoder or getincrementaldecoder(encoding(chunk))("strict" if strict else "replace")
             plain = decoder.decode(chunk)
-            if not plain.translate(BREAKS).isprintable():
+            if strict and not plain.translate(BREAKS).isprintable():
                 return
             text, total = text + plain, total + len(chunk)
             if len(text) > LAYER_CHARS:
@@ -149,7 +160,7 @@ def unpacked(token: str, unread: Callable[[], None]) -> Iterator[str]:
                 text = text[-OVERLAP:]
             if total > TOTAL_BYTES:
                 raise OverflowError
-        if decoder.getstate()[0]:
+        if strict and decoder.getstate()[0]:
             return  # it ends inside a character
         if total > LAYER_CHARS:
             unread()
@@ -177,7 +188,7 @@ def joined(layer: Layer, lines: list[tuple[int, int]], unread: Callable[[], None
     """The layers behind a base64 block; its first or last line can be a word that only stands next to it."""
     for block in (lines, lines[:-1], lines[1:], lines[1:-1]):
         token, found = "".join(layer.text[a:b] for a, b in block), False
-        for text in filter(None, unpacked(token, unread)):
+        for text in filter(None, unpacked(token, unread, strict=True)):
             found, runs = True, [(0, block[0][0], block[-1][1], False)]
             plain = text.encode()
             if base64.b64encode(plain).rstrip(b"=") == token.rstrip("=").encode() and all((b - a) % 4 == 0 for a, b in block[:-1]):
@@ -187,7 +198,7 @@ def joined(layer: Layer, lines: list[tuple[int, int]], unread: Callable[[], None
                     size, at = size + len(decoder.decode(plain[at : at + (b - a) // 4 * 3])), at + (b - a) // 4 * 3
             # Tokens listed one below the other can each hold a whole secret, which then covers its line.
             kinds = {kind for kind, *_ in scan(text)}
-            if not kinds or any(kinds - {kind for t in unpacked(layer.text[a:b], unread) for kind, *_ in scan(t)} for a, b in block):
+            if not kinds or any(kinds - {kind for t in unpacked(layer.text[a:b], unread, strict=True) for kind, *_ in scan(t)} for a, b in block):
                 yield Layer(text, layer, runs)
         if found:
             return
