@@ -161,12 +161,19 @@ def token(tree: Column, level: int) -> Column:
     return F.col("tokens")[tree * LEVELS + level]
 
 
-def dealt(large: DataFrame) -> DataFrame:
-    """(node, doc_id): the documents of ``large`` nodes, dealt to tasks that all hold the node's ``hub``."""
+def hubs(copies: DataFrame) -> DataFrame:
+    """(node, docs, shingles, doc_id): each node's document nearest to its core."""
+    nearest = F.max_by("doc_id", F.struct("near", -F.col("doc_id"))).alias("doc_id")
+    return copies.groupBy("node").agg(F.first("docs").alias("docs"), F.first("shingles").alias("shingles"), nearest)
+
+
+def dealt(copies: DataFrame) -> DataFrame:
+    """(node, doc_id): the ``copies`` of large nodes, dealt to tasks that all hold the node's hub as well."""
     tasks = F.greatest(F.ceil(2 * F.col("docs") / NODE_DOCS), F.ceil(2 * F.col("shingles") / NODE_SHINGLES))
-    mine = F.array(F.pmod(F.xxhash64("doc_id", "node"), tasks))
-    part = F.explode(F.when(F.col("doc_id") == F.col("hub"), F.sequence(F.lit(0).cast("long"), tasks - 1)).otherwise(mine))
-    return large.select("node", "doc_id", part.alias("part")).select(F.xxhash64("node", "part").alias("node"), "doc_id")
+    own = F.pmod(F.xxhash64("doc_id", "node"), tasks)
+    shared = hubs(copies).select("node", "doc_id", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), tasks - 1)).alias("part"))
+    parts = copies.select("node", "doc_id", own.alias("part")).union(shared.where("part <> own").select("node", "doc_id", "part"))
+    return parts.select(F.xxhash64("node", "part").alias("node"), "doc_id")
 
 
 def sketches_of(column: pa.Array) -> np.ndarray:
@@ -205,14 +212,12 @@ def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def with_differences(copies: DataFrame, sets: DataFrame) -> DataFrame:
-    """``copies`` with the tokens of their ``differences`` and their node's ``hub``, the document nearest to its core."""
+    """``copies`` with how ``near`` they are to their node's core, and the tokens of their ``differences`` from it."""
     sketched = stored(copies.join(sets.select("doc_id", "sketch"), "doc_id").select(*COPIES, "sketch"), "copies")
     # Nearly every part of a large node of copies has the same core; the largest part decides.
     cores = sketched.select("node", "sketch").mapInArrow(local_cores, "node long, core binary, docs long").groupBy("node").agg(F.max_by("core", "docs").alias("core"))
     types = "tree int, node long, alike boolean, doc_id long, n_shingles long, docs long, shingles long, near long, differences array<long>"
-    compared = stored(sketched.join(stored(cores, "cores"), "node").mapInArrow(differences, types), "differences")
-    hubs = compared.groupBy("node").agg(F.max_by("doc_id", F.struct("near", -F.col("doc_id"))).alias("hub"))
-    return compared.join(stored(hubs, "hubs"), "node")
+    return stored(sketched.join(stored(cores, "cores"), "node").mapInArrow(differences, types), "differences")
 
 
 def leaves(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -253,10 +258,10 @@ def confirmed_links(parts: DataFrame, texts: DataFrame, width: int, percent: int
 
 def large_group_links(large: DataFrame, sets: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Links inside likely groups that are too large for a task: first with the document nearest to the group's core, then, for those still apart from it, in their nodes."""
-    placed = with_differences(large.select("*", F.lit(0).alias("tree"), F.lit(True).alias("alike")).withColumnRenamed("likely", "node"), sets).select("node", "doc_id", "docs", "shingles", "hub")
+    placed = with_differences(large.select("*", F.lit(0).alias("tree"), F.lit(True).alias("alike")).withColumnRenamed("likely", "node"), sets)
     links = confirmed_links(dealt(placed).withColumnRenamed("node", "part"), texts, width, percent)
     found = stored(components(links), "large-components")
-    of_hub = placed.select("node", F.col("hub").alias("doc_id")).distinct().join(found.withColumnRenamed("node", "doc_id"), "doc_id").select("node", F.col("component").alias("main"))
+    of_hub = hubs(placed).select("node", "doc_id").join(found.withColumnRenamed("node", "doc_id"), "doc_id").select("node", F.col("component").alias("main"))
     state = placed.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").join(of_hub, "node", "left")
     apart = F.coalesce(F.col("component") != F.col("main"), F.lit(True)).alias("apart")
     members = stored(nodes.join(state.select("doc_id", apart), "doc_id"), "members")

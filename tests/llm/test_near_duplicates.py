@@ -5,6 +5,7 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook.llm.components import components
 from rollbook.llm import near_duplicates
@@ -91,6 +92,18 @@ def test_copies_that_only_their_original_links(spark, monkeypatch):
     assert groups(spark, rows) == want
 
 
+def test_every_task_of_a_large_node_holds_its_hub(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "NODE_DOCS", 20)
+    rows = [(node, i, 100 - (i - 7) ** 2, docs, docs) for node, docs in [(1, 100), (2, 200)] for i in range(docs)]
+    copies = spark.createDataFrame(rows, "node long, doc_id long, near long, docs long, shingles long")
+    dealt = near_duplicates.dealt(copies)
+    parts = [sorted(r.ids) for r in dealt.groupBy("node").agg(F.collect_list("doc_id").alias("ids")).collect()]
+    assert len(parts) == 10 + 20 and all(ids.count(7) == 1 for ids in parts)
+    assert sorted(i for ids in parts for i in ids if i != 7) == sorted(i for _, i, *_ in rows if i != 7)
+    # The hub is added to the tasks, not looked up for every copy.
+    assert "Join" not in dealt._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_families_around_the_threshold(spark):
     rows = made_up()
     assert groups(spark, rows) == expected(rows, 4, 80)
