@@ -1,17 +1,25 @@
 """Dropping lines that recur across documents, found with a log-template tree.
 
 Lines are parsed to a fixed depth: by their number of words, then by their
-leading words, where words with digits count as variable. Similar lines in one
-leaf of this tree share a template, whose differing words are variable too. A
-template found in many documents is boilerplate, whatever its variable fields
-hold, and its lines are dropped.
+leading words, where words with digits count as variable. In a leaf of this
+tree, lines are taken in the order of their hashes: each joins the first earlier
+line that is alike and has joined none itself, or else starts a template. Words
+in which a template's lines differ are variable too. A template found in many
+documents is boilerplate, whatever its variable fields hold, and its lines are
+dropped.
+
+A large leaf is worked off in rounds. The first lines that are left find the
+templates that they start, in one task; all others are compared with these in
+many tasks. This gives the templates that one task would find.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +31,8 @@ from rollbook.llm.shingles import slices
 LEADING = 3
 LEAST_DOCS = 5
 ALIKE = 0.7  # share of equal words from which lines have one template
-LEAF_LINES = 500  # a leaf with more different lines is dealt to several tasks, whose templates are then merged
+LEAF_LINES = 5_000  # about so many lines of a leaf, with so many words at most, are compared in one task
+LEAF_WORDS = 250_000
 VARIABLE = "*"
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -53,31 +62,43 @@ def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.string()))], ["doc_id", "leaf", "line", "words"])
 
 
-def templates(lines: list[str]) -> list[str]:
-    """The template of each line; all lines have equally many words."""
-    found: list[list[str]] = []
-    place = []
-    for words in (line.split(" ") for line in lines):
-        for k, template in enumerate(found):
-            if sum(a == b for a, b in zip(words, template)) >= ALIKE * len(words):
-                found[k] = [a if a == b else VARIABLE for a, b in zip(words, template)]
-                break
-        else:
-            k = len(found)
-            found.append(words)
-        place.append(k)
-    return [" ".join(found[k]) for k in place]
+def numbered(lines: list[str]) -> np.ndarray:
+    """A row of word numbers for each line; all lines have equally many words."""
+    known: dict[str, int] = {}
+    return np.array([[known.setdefault(w, len(known)) for w in line.split(" ")] for line in lines], np.int32)
 
 
-def with_templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def joined(lines: list[str], starts: int | None = None) -> np.ndarray:
+    """For each line the place of the line whose template it has; -1 if that isn't one of the first ``starts`` lines."""
+    rows, place = numbered(lines), np.full(len(lines), -1)
+    left = np.arange(len(lines))
+    while len(left) and (starts is None or left[0] < starts):
+        alike = (rows[left] == rows[left[0]]).sum(axis=1) >= ALIKE * rows.shape[1]
+        place[left[alike]] = left[0]
+        left = left[~alike]
+    return place
+
+
+def template(lines: list[str]) -> str:
+    """The words that all lines share, with the others variable."""
+    return " ".join(words[0] if len(set(words)) == 1 else VARIABLE for words in zip(*(line.split(" ") for line in lines)))
+
+
+def with_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For rows (leaf, starts, members): each member, the line that starts its template (null: none of these) and what the members here share."""
     for batch in batches:
-        leaves, lines, names = [], [], []
-        for leaf, members in zip(batch.column("leaf").to_pylist(), batch.column("members").to_pylist()):
-            members.sort(key=lambda m: m["line"])
-            leaves += [leaf] * len(members)
-            lines += [m["line"] for m in members]
-            names += templates([m["words"] for m in members])
-        yield pa.RecordBatch.from_arrays([pa.array(leaves, pa.int64()), pa.array(lines, pa.int64()), pa.array(names, pa.string())], ["leaf", "line", "template"])
+        found = []
+        for leaf, starts, members in zip(*(batch.column(c).to_pylist() for c in ("leaf", "starts", "members"))):
+            starts, members = (sorted(x or [], key=lambda m: m["line"]) for x in (starts, members))
+            every = starts + members
+            place = joined([m["words"] for m in every], len(starts) or None)
+            groups: dict[int, list[str]] = {}
+            for m, k in zip(every, place.tolist()):
+                groups.setdefault(k, []).append(m["words"])
+            shared = {k: template(words) for k, words in groups.items() if k >= 0}
+            found += [(leaf, m["line"], m["words"], every[k]["line"] if k >= 0 else None, shared.get(k)) for m, k in zip(members, place[len(starts) :].tolist())]
+        columns = list(zip(*found)) or [()] * 5
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string()))], ["leaf", "line", "words", "start", "template"])
 
 
 def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,30 +112,35 @@ def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(counts, pa.int64())], ["doc_id", "text", "n_dropped"])
 
 
-def in_tasks(lines: DataFrame, key: list[str]) -> DataFrame:
-    """(leaf, line, template) for lines (leaf, line, words), with at most about ``LEAF_LINES`` of a key in a task."""
-    tasks = lines.groupBy(*key).agg(F.ceil(F.count("*") / LEAF_LINES).alias("tasks"))
-    members = F.collect_list(F.struct("line", "words")).alias("members")
-    # One hash as the key: grouped by the leaf too, its tasks would stay where the join put them, all in one place.
-    dealt = lines.join(tasks, key).groupBy(F.xxhash64(*key, F.pmod("line", "tasks")).alias("task")).agg(F.first("leaf").alias("leaf"), members)
-    return dealt.select("leaf", "members").mapInArrow(with_templates, "leaf long, line long, template string")
+PLACED = "leaf long, line long, words string, start long, template string"
 
 
 def line_templates(different: DataFrame) -> DataFrame:
-    """(line, template) for the different lines (leaf, line, words) of all documents.
-
-    The tasks of a large leaf each find templates of their own. These are few
-    where lines recur, and are parsed once more as lines: together where one
-    task can hold them, else beside those that share their minwise word.
-    """
-    first = stored(in_tasks(different, ["leaf"]), "templates")
-    large = different.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") > LEAF_LINES).select("leaf")
-    found = stored(first.join(large, "leaf").select("leaf", F.xxhash64("template").alias("line"), F.col("template").alias("words")).distinct(), "found-templates")
-    sizes = found.groupBy("leaf").agg(F.count("*").alias("n"))
-    least = F.array_min(F.transform(F.split("words", " "), lambda w, i: F.when(i >= LEADING, F.xxhash64(i, w))))
-    branched = found.join(sizes, "leaf").select("leaf", "line", "words", F.when(F.col("n") > LEAF_LINES, least).otherwise(0).alias("branch"))
-    merged = stored(in_tasks(branched, ["leaf", "branch"]).select(F.col("line").alias("key"), F.col("template").alias("merged")), "merged-templates")
-    return first.join(merged, F.xxhash64("template") == F.col("key"), "left").select("line", F.coalesce("merged", "template").alias("template"))
+    """(line, template) for the different lines (leaf, line, words) of all documents."""
+    members = lambda name: F.collect_list(F.struct("line", "words")).alias(name)
+    left, placed = different, []
+    while True:
+        sizes = left.groupBy("leaf").agg(F.count("*").alias("n"), F.min("line").alias("least"), F.max(F.size(F.split("words", " "))).alias("width"))
+        # Hashes are spread evenly, so a share of their range holds about that share of the lines.
+        share = F.least(F.lit(LEAF_LINES), F.lit(LEAF_WORDS) / F.col("width")) / F.col("n")
+        reach = (F.col("line").cast("double") - F.col("least")) / (F.lit(2.0**63) - F.col("least"))
+        dealt = stored(left.join(sizes, "leaf").select("leaf", "line", "words", (reach <= share).alias("first"), F.ceil(1 / share).alias("tasks")), "dealt-lines")
+        first = dealt.where("first").groupBy("leaf").agg(members("members")).withColumn("starts", F.lit(None).cast("array<struct<line: long, words: string>>"))
+        first = stored(first.select("leaf", "starts", "members").mapInArrow(with_starts, PLACED), "first-lines")
+        placed.append(first)
+        others = dealt.where("not first")
+        if others.isEmpty():
+            break
+        starts = first.where("line = start").groupBy("leaf").agg(members("starts"))
+        parts = others.groupBy("leaf", F.pmod(F.xxhash64("line"), "tasks").alias("part")).agg(members("members"))
+        compared = stored(parts.join(starts, "leaf").select("leaf", "starts", "members").mapInArrow(with_starts, PLACED), "compared-lines")
+        placed.append(compared.where("start is not null"))
+        left = compared.where("start is null").select("leaf", "line", "words")
+    lines = reduce(DataFrame.union, placed)
+    both = lambda a, b: F.zip_with(a, b, lambda x, y: F.when(x == y, x).otherwise(VARIABLE))
+    found = F.transform(F.collect_set("template"), lambda t: F.split(t, " "))
+    names = lines.groupBy("leaf", "start").agg(found.alias("found")).select("leaf", "start", F.array_join(F.reduce("found", F.get("found", F.lit(0)), both), " ").alias("template"))
+    return lines.select("leaf", "start", "line").join(names, ["leaf", "start"]).select("line", "template")
 
 
 def recurring_lines(texts: DataFrame, least_docs: int = LEAST_DOCS) -> DataFrame:

@@ -1,5 +1,6 @@
 """Recurring lines in made-up documents, and exact recurrence in the documents table."""
 
+import random
 import re
 from collections import defaultdict
 
@@ -33,6 +34,23 @@ def test_rare_template_in_a_large_leaf(spark, monkeypatch):
     assert set(cleaned(spark, often + rare).values()) == {("", 1)}
 
 
+def test_templates_do_not_depend_on_how_a_leaf_is_divided(spark, monkeypatch):
+    rng = random.Random(4)
+    often = [(i, f"Dear reader of this {rng.choice('abcd')} your parcel number {rng.choice('efgh')}{i % 7} has {rng.choice('ijkl')} left the house", 0) for i in range(40)]
+    others = [(100 + i, "Dear reader of " + " ".join(rng.choice(["this", "your", "has", "left", f"w{rng.choice('mnopqrst')}", f"v{chr(97 + i % 26)}"]) for _ in range(11)), 0) for i in range(160)]
+    whole = cleaned(spark, often + others)
+    assert all(whole[i] == ("", 1) for i, *_ in often)
+    monkeypatch.setattr(line_templates, "LEAF_LINES", 50)
+    assert cleaned(spark, often + others) == whole
+
+
+def test_template_text_of_a_divided_leaf(spark, monkeypatch):
+    monkeypatch.setattr(line_templates, "LEAF_LINES", 10)
+    rows = [(i, f"This very common line was sent to {chr(97 + i % 26)}{chr(97 + i // 26)}") for i in range(100)]
+    found = line_templates.recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.template, r.docs) for r in found} == {("This very common line was sent to *", 100)} and len(found) == 100
+
+
 def test_recurring_lines_of_documents_go_and_others_stay(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     texts = {r.doc_id: r.text for r in docs.select("doc_id", "text").collect()}
