@@ -250,6 +250,15 @@ def leaves(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     return reduce(DataFrame.union, small), reduce(DataFrame.union, parts)
 
 
+def node_members(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """(node, members): the documents of each node with their sketches.
+
+    A near copy can be in dozens of nodes; its sketch is looked up once for all of them.
+    """
+    of_doc = nodes.groupBy("doc_id").agg(F.collect_list("node").alias("nodes")).join(sets.select("doc_id", "sketch"), "doc_id")
+    return of_doc.select(F.explode("nodes").alias("node"), "doc_id", "sketch").groupBy("node").agg(F.collect_list(F.struct("doc_id", "sketch")).alias("members"))
+
+
 def confirmed_links(parts: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Links between documents of the same part (part, doc_id), by the shingles of their whole texts."""
     members = texts.join(parts.hint("shuffle_hash"), "doc_id").groupBy("part").agg(F.collect_list(F.struct("doc_id", "text")).alias("members"))
@@ -290,8 +299,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     sets = stored(sketches.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), *one), "sets")
 
     nodes, parts = leaves(sets)
-    sketched = nodes.union(parts).join(sets.select("doc_id", "sketch"), "doc_id").groupBy("node").agg(F.collect_list(F.struct("doc_id", "sketch")).alias("members"))
-    maybe = components(sketched.select("members").mapInArrow(grouped_links(by_sketch(percent / 100)), LINKS))
+    maybe = components(node_members(nodes.union(parts), sets).select("members").mapInArrow(grouped_links(by_sketch(percent / 100)), LINKS))
 
     likely = stored(maybe.select(F.col("node").alias("doc_id"), F.col("component").alias("likely")).join(sets.select("doc_id", "n_shingles"), "doc_id"), "likely")
     sizes = likely.groupBy("likely").agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles"))

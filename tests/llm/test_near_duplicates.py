@@ -104,6 +104,17 @@ def test_every_task_of_a_large_node_holds_its_hub(spark, monkeypatch):
     assert "Join" not in dealt._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_a_sketch_is_looked_up_once_for_all_nodes_of_a_document(spark):
+    sets = spark.createDataFrame([(i, bytes([i])) for i in range(6)], "doc_id long, sketch binary")
+    nodes = spark.createDataFrame([(n, i) for n in range(40) for i in range(5)], "node long, doc_id long")
+    members = near_duplicates.node_members(nodes, sets)
+    got = {r.node: sorted((m.doc_id, bytes(m.sketch)) for m in r.members) for r in members.collect()}
+    assert got == {n: [(i, bytes([i])) for i in range(5)] for n in range(40)}
+    # The nodes are only listed once the documents have their sketches.
+    plan = members._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode(nodes") < plan.index("Join Inner")
+
+
 def test_families_around_the_threshold(spark):
     rows = made_up()
     assert groups(spark, rows) == expected(rows, 4, 80)
