@@ -54,7 +54,7 @@ def apply_changes(table: KeyedTable, spec: TableSpec, changes: DataFrame, insert
     old, new = F.struct(*ORDER), F.struct(*[F.col(f"_new.{c}") for c in ORDER])
     newer = F.col("_k").isNotNull() & (F.col("change_no").isNull() | (new > old))
     rows = joined.select(spec.key, *[F.when(newer, F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) for c in [*spec.value_names, *ORDER]]).select(*rows.columns)
-    table.write(rows if inserted is None else rows.unionByName(unchanged(inserted, spec)), batch_id, parts)
+    table.write(rows if inserted is None else rows.unionByName(unchanged(inserted, spec)), batch_id, parts, inserted)
 
 
 def written_table(spark: SparkSession, out_dir: str, spec: TableSpec, parts: int = PARTS) -> DataFrame:
@@ -68,7 +68,7 @@ def start_update_stream(requests: DataFrame, base: DataFrame, out_dir: str, chec
     Rejected requests are listed under ``rejected/batch_id=<n>``.
     """
     table = current(base.sparkSession, out_dir, spec, parts)
-    table.start(unchanged(base, spec))
+    table.start(unchanged(base, spec), base)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         checkpoint_dir(base.sparkSession)
@@ -86,7 +86,7 @@ def start_update_stream(requests: DataFrame, base: DataFrame, out_dir: str, chec
 def start_upload_stream(uploads: DataFrame, base: DataFrame, out_dir: str, checkpoint: str, spec: TableSpec = ASSESSMENT, parts: int = PARTS) -> StreamingQuery:
     """Merge upload files for ``spec`` as they land, in file_id order; ``outcomes/batch_id=<n>`` tells what became of each file."""
     table = current(base.sparkSession, out_dir, spec, parts)
-    table.start(unchanged(base, spec))
+    table.start(unchanged(base, spec), base)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         checkpoint_dir(base.sparkSession)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rollbook.sources.tables import read_written
 
 PARTS = 32
+TASK_ROWS = 250_000  # rows that one task sorts and writes
 FIRST = -1  # batch number of the rows that a table starts with
 LATEST = 1 << 62
 
@@ -71,20 +72,35 @@ class KeyedTable:
         current = F.col("place").isin(places) & (F.col("written") == F.get(batches, F.expr("place div 2").cast("int")))
         return rows.where(current).drop("written", "place")
 
-    def write(self, rows: DataFrame, batch: int, parts: list[int] | None = None) -> None:
-        """Make ``rows`` the whole contents of ``parts`` (or of all) from ``batch`` on."""
+    def dealt(self, rows: DataFrame, counts: dict[int, int]) -> DataFrame:
+        """``rows`` in tasks of about ``TASK_ROWS``: several small parts to a task, or several tasks to a large part. ``counts``: about how many rows a part has."""
+        first, slices, task, held = [0] * self.parts, [1] * self.parts, 0, 0
+        for part, count in sorted(counts.items()):
+            if held and held + count > TASK_ROWS:
+                task, held = task + 1, 0
+            first[part], slices[part] = task, max(1, -(-count // TASK_ROWS))
+            task, held = (task + slices[part], 0) if slices[part] > 1 else (task, held + count)
+        of_part = lambda values: F.get(F.array(*[F.lit(v) for v in values]), self.part())
+        # Equal rows are told apart by the task that they come from, which stays the same when it runs again.
+        slice_ = F.pmod(F.xxhash64(*rows.columns) + F.spark_partition_id(), of_part(slices))
+        return rows.withColumn("_task", (of_part(first) + slice_).cast("int")).repartitionById(task + 1, F.col("_task")).drop("_task")
+
+    def write(self, rows: DataFrame, batch: int, parts: list[int] | None = None, more: DataFrame | None = None) -> None:
+        """Make ``rows`` the whole contents of ``parts`` (or of all) from ``batch`` on. ``more`` has the keys of rows that come to those held now."""
         old = self.version(batch) or Version(1, [1] * self.parts, [FIRST] * self.parts)
         touched = set(range(self.parts) if parts is None else parts)
         places = [1 - c if p in touched else c for p, c in enumerate(old.places)]
         place = self.part() * 2 + F.get(F.array(*[F.lit(c) for c in places]), self.part())
         placed = rows.withColumn("written", F.lit(batch).cast("long")).withColumn("place", place)
-        # Rebalancing gives a part few files, and several tasks if it is large.
-        placed.hint("rebalance", "place").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("place").parquet(f"{self.folder}/rows")
+        keys = self.read(batch, parts).select(*self.key)
+        keys = keys if more is None else keys.union(more.select(*self.key))
+        counts = dict(map(tuple, keys.groupBy(self.part()).count().collect()))
+        self.dealt(placed, counts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("place").parquet(f"{self.folder}/rows")
         written = [batch if p in touched else b for p, b in enumerate(old.written)]
         state = self.spark.createDataFrame([(batch, places, written)], "batch long, places array<int>, written array<long>")
         state.coalesce(1).write.mode("overwrite").parquet(f"{self.folder}/versions/turn={1 - old.turn}")
 
-    def start(self, rows: DataFrame) -> None:
-        """Begin with ``rows``, unless the table exists."""
+    def start(self, rows: DataFrame, keys: DataFrame) -> None:
+        """Begin with ``rows``, which have about the ``keys`` of another table, unless this one exists."""
         if self.version() is None:
-            self.write(rows, FIRST)
+            self.write(rows, FIRST, more=keys)

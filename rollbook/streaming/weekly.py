@@ -62,8 +62,9 @@ def figures(score_: Column, rows: Column) -> list[Column]:
 def start_tables(state: dict[str, KeyedTable], assessments: DataFrame) -> None:
     """Begin with the stored assessments; a restarted stream goes on with what it has."""
     rows = assessments.select("assessment_id", "student_id", week_start("assessment_date").alias("week_start"), *figures(score("assessment_score"), F.lit(1)))
-    state["stored"].start(summed(rows, "assessment_id", "student_id", "week_start"))
-    state["weeks"].start(summed(state["stored"].read().where("student_id is not null and week_start is not null"), "student_id", "week_start"))
+    state["stored"].start(summed(rows, "assessment_id", "student_id", "week_start"), assessments)
+    held = state["stored"].read()
+    state["weeks"].start(summed(held.where("student_id is not null and week_start is not null"), "student_id", "week_start"), held)
 
 
 def added(records: DataFrame, stored: DataFrame, sign: int) -> DataFrame:
@@ -89,7 +90,7 @@ def apply_lines(state: dict[str, KeyedTable], batch: DataFrame, batch_id: int, o
     both = before.unionByName(arrived.withColumn("now", F.lit(True)))
     first = both.groupBy(*LINE).agg(F.min(F.struct("arrived_at", "now", "record")).alias("first")).where("first.now")
     changed = sized(first.select(*LINE, "first.arrived_at", target, "first.record"))
-    lines.write(known.join(changed, LINE, "left_anti").unionByName(changed.drop("target_table")), batch_id, parts)
+    lines.write(known.join(changed, LINE, "left_anti").unionByName(changed.drop("target_table")), batch_id, parts, changed)
     rejected_lines(changed).write.mode("overwrite").parquet(f"{out_dir}/rejects/batch_id={batch_id}")
 
     typed = lambda rows: accepted_lines(rows, ASSESSMENT).select(
@@ -105,10 +106,10 @@ def apply_lines(state: dict[str, KeyedTable], batch: DataFrame, batch_id: int, o
     rows = of_keys(stored.read(FIRST + 1, parts)).checkpoint()
     moved = summed(added(of_keys(held), rows, -1).union(added(of_keys(now), rows, 1)), "student_id", "week_start")
     moved = moved.where("student_id is not null and week_start is not null and (assessments <> 0 or scored <> 0 or total <> 0)").checkpoint()
-    records.write(now, batch_id, parts)
+    records.write(now, batch_id, parts, new)
 
     parts = weeks.parts_of(moved)
-    weeks.write(summed(weeks.read(batch_id, parts).unionByName(moved), "student_id", "week_start").where("assessments > 0"), batch_id, parts)
+    weeks.write(summed(weeks.read(batch_id, parts).unionByName(moved), "student_id", "week_start").where("assessments > 0"), batch_id, parts, moved)
 
 
 def start_weekly_scores(lines: DataFrame, assessments: DataFrame, out_dir: str, checkpoint: str, parts: int = PARTS) -> StreamingQuery:
