@@ -19,7 +19,7 @@ from rollbook.functions.values import usable_score
 from rollbook.operators.joins import sized
 from rollbook.plans.analytics import week_start
 from rollbook.session import checkpoint_dir, scratch_path
-from rollbook.sources.feed import accepted_lines, first_arrivals, rejected_lines
+from rollbook.sources.feed import accepted, first_arrivals, judged_lines
 from rollbook.sources.tables import read_records
 from rollbook.specs import ASSESSMENT
 from rollbook.streaming.feed import feed_file, feed_stream
@@ -91,13 +91,15 @@ def apply_lines(state: dict[str, KeyedTable], batch: DataFrame, batch_id: int, o
     first = both.groupBy(*LINE).agg(F.min(F.struct("arrived_at", "now", "record")).alias("first")).where("first.now")
     changed = sized(first.select(*LINE, "first.arrived_at", target, "first.record"))
     lines.write(known.join(changed, LINE, "left_anti").unionByName(changed.drop("target_table")), batch_id, parts, changed)
-    rejected_lines(changed).write.mode("overwrite").parquet(f"{out_dir}/rejects/batch_id={batch_id}")
+    judged = judged_lines(changed, ASSESSMENT).checkpoint()
+    rejects = judged.where("reason is not null").select("file_name", "line_no", "target_table", "reason", "record")
+    rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects/batch_id={batch_id}")
 
-    typed = lambda rows: accepted_lines(rows, ASSESSMENT).select(
+    typed = lambda rows: accepted(rows).select(
         *LINE, "arrived_at", "assessment_id", "student_id", week_start("assessment_date").alias("week_start"), score("assessment_score"))
-    new = typed(changed).checkpoint()
+    new = typed(judged)
     # A line whose earlier delivery held another record may have named another assessment.
-    replaced = typed(before.join(changed.select(*LINE), LINE, "left_semi").withColumn("target_table", target))
+    replaced = typed(judged_lines(before.join(changed.select(*LINE), LINE, "left_semi").withColumn("target_table", target), ASSESSMENT))
     keys = sized(new.select("assessment_id").union(replaced.select("assessment_id")).distinct())
     parts = records.parts_of(keys)
     held = records.read(batch_id, parts)

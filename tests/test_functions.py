@@ -8,7 +8,9 @@ from helpers import assert_same, collect
 from rollbook.functions import values as V
 from rollbook.operators.ids import assign_new_keys, sequence_numbers
 from rollbook.operators.search import search_literal, search_rows
-from rollbook.specs import STUDENT
+from rollbook.sources.feed import accepted_lines
+from rollbook.sources.tables import INPUT_COLUMNS
+from rollbook.specs import ASSESSMENT, STUDENT
 
 
 def test_date_rule(spark):
@@ -67,3 +69,11 @@ def test_search_unicode_regex_and_literal(spark):
     assert search_rows(df, " ").count() == 4
     assert [r[0] for r in search_literal(df, "+1 (Y").collect()] == ["x+1 (y)"]
     assert_same(collect(search_literal(df, "")), collect(df))
+
+
+def test_a_filter_does_not_repeat_the_parse_of_a_record(spark):
+    lines = spark.createDataFrame([("f", 1, None, "assessment", '{"assessment_id": "A1", "assessment_score": 5}'), ("f", 2, None, "assessment", "{")], INPUT_COLUMNS["feed_rows"])
+    accepted = accepted_lines(lines, ASSESSMENT)
+    assert [(r.line_no, r.assessment_id, r.assessment_score) for r in accepted.collect()] == [(1, "A1", 5.0)]
+    plan = accepted._jdf.queryExecution().optimizedPlan().toString()
+    assert not [step for step in plan.splitlines() if "Filter" in step and "from_json" in step]
