op1_personal_data: look at the next character before looking back

Symptom: finding personal data takes far more CPU than reading the texts; 91 CPU seconds in Spark's tasks for 51,282 documents (0.10 GB).
Evidence: timed alone, the search for local phone numbers took longest of all patterns, 1.5 s of a run over 10,000 documents against 0.3 to 1.3 s for the others. It looked back two ways at every character of a text.
Fix: the patterns of local phone and account numbers first look at the next characters, which rules out most places, and only then look back. They match the same text.
Effect: at 0.6 GB of input CPU 336 -> 244 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 26 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2351 -> 1290 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 56 -> 33 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 198 -> 164 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -3,7 +3,8 @@
 All of it is built from Spark's own functions. A text is split at the matches
 of a pattern, and the lengths of the pieces give the matches' positions. The
 patterns never back up over what they have read, so long runs of digits or
-letters cost no more than other text.
+letters cost no more than other text. Phone and account numbers look at the next
+characters before they look back, as that rules out most places at less cost.
 """
 
 from __future__ import annotations
@@ -69,8 +70,8 @@ KINDS = (
     Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", ".", lambda m: m.rlike(rf"^{OCTET}(?:\.{OCTET}){{3}}$"), 0.5, "address|host|server|ip"),
     Kind("card", r"[0-9](?:[ -]?[0-9]){13,}+", "", lambda m: F.length(digits(m)).between(14, 19) & luhn(m), 0.7, "card|credit|visa|payment"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", "+", lambda m: F.length(digits(m)).between(10, 15), 0.6, "phone|tel|call|mobile"),
-    Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{IBAN})(?![A-Za-z0-9])", "", mod97, 0.7, "iban|account|bank"),
-    Kind("local_phone", r"(?<![0-9+().-]|[0-9] )(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])", "", lambda m: F.lit(True), 0.3, "phone|tel|call|mobile"),
+    Kind("iban", rf"(?=[A-Z]{{2}}[0-9]{{2}})(?<![A-Za-z0-9])(?:{IBAN})(?![A-Za-z0-9])", "", mod97, 0.7, "iban|account|bank"),
+    Kind("local_phone", r"(?=[0-9(])(?<![0-9+().-]|[0-9] )(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])", "", lambda m: F.lit(True), 0.3, "phone|tel|call|mobile"),
 )
 BASE = ("email", "ip", "card", "phone")
 
